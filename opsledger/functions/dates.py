@@ -86,21 +86,32 @@ def lenient_elapsed_days(start, end) -> Column:
     return F.when(both_iso, strict).otherwise(retry.cast("bigint"))
 
 
+def _unparsable_ticket_date(c: Column) -> Column:
+    return c.isNotNull() & ~F.coalesce(c.rlike(TICKET_PATTERN) & _ntz(c).isNotNull(), F.lit(False))
+
+
+def _ticket_date_error(ticket_id, *dates: Column) -> Column:
+    message = F.concat(F.lit("unparsable date in ticket "),
+                       F.coalesce(_col(ticket_id).cast("string"), F.lit("null")),
+                       F.lit(": "), F.concat_ws(" / ", *dates))
+    return F.raise_error(message)
+
+
 def strict_ticket_timestamp(c, ticket_id) -> Column:
     """Ticket date as a timestamp; null stays null and any other text that is not
     ``yyyy-M-d[ H:mm[:ss]]`` (or not a calendar date) fails the job."""
     c = _col(c)
-    parsed = F.when(c.rlike(TICKET_PATTERN), _ntz(c))
-    message = F.concat(F.lit("unparsable date '"), c, F.lit("' in ticket "),
-                       _col(ticket_id).cast("string"))
-    return (F.when(c.isNull(), F.lit(None).cast("timestamp_ntz"))
-            .when(parsed.isNotNull(), parsed)
-            .otherwise(F.raise_error(message).cast("timestamp_ntz")))
+    return (F.when(_unparsable_ticket_date(c), _ticket_date_error(ticket_id, c).cast("timestamp_ntz"))
+            .otherwise(_ntz(c)))
 
 
 def strict_ticket_days(opened, closed, ticket_id) -> Column:
-    """Floored days from opening to closing; null when either date is null; an
-    unparsable date fails the job with an error naming the ticket."""
-    start = strict_ticket_timestamp(opened, ticket_id)
-    end = strict_ticket_timestamp(closed, ticket_id)
-    return floor_days(_micros_between_ntz(start, end))
+    """Floored days from opening to closing; null when either date is null.
+
+    Both dates are validated on every row before the difference is taken (a
+    null opening must not hide a malformed closing), and a malformed one fails
+    the job with an error naming the ticket."""
+    opened, closed = _col(opened), _col(closed)
+    bad = _unparsable_ticket_date(opened) | _unparsable_ticket_date(closed)
+    days = floor_days(_micros_between_ntz(_ntz(opened), _ntz(closed)))
+    return F.when(bad, _ticket_date_error(ticket_id, opened, closed).cast("bigint")).otherwise(days)
