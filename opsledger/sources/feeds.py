@@ -30,7 +30,7 @@ _DATE_IN_NAME = r"_([0-9]{8})_[^/]*$"
 def export_date(file_name="file_name") -> Column:
     """The export date a landed file's name carries, or null."""
     c = F.col(file_name) if isinstance(file_name, str) else file_name
-    return F.try_to_date(F.regexp_extract(c, _DATE_IN_NAME, 1), F.lit("yyyyMMdd"))
+    return F.try_to_date(F.regexp_extract(c, _DATE_IN_NAME, 1), "yyyyMMdd")
 
 
 def latest_export_date(feed: DataFrame) -> dt.date | None:
