@@ -386,3 +386,82 @@ def ticket_sync_change_summary(spark: SparkSession, root: str, export_date=None)
     rejected = outcome.side.agg(F.count(F.lit(1))).scalar()
     return counts.select(F.lit(day).alias("export_date"), "inserted", "updated", "unchanged",
                          "deleted", rejected.alias("rejected"))
+
+
+# ---- reference SQL (DuckDB) for the syncs of the latest snapshot ---------------
+
+def _tokens_sql(col: str, extra: tuple[str, ...] = ()) -> str:
+    from ..functions.text import CSV_NULL_TOKENS
+    values = ", ".join("'" + t.replace("'", "''") + "'" for t in CSV_NULL_TOKENS + extra)
+    return f"CASE WHEN {col} IN ({values}) THEN NULL ELSE {col} END"
+
+
+def _latest_lines_sql(feed: str) -> str:
+    return f"""
+lines AS (
+  SELECT * FROM {feed}
+  WHERE regexp_extract(file_name, '_([0-9]{{8}})_[^/]*$', 1) =
+        (SELECT max(regexp_extract(file_name, '_([0-9]{{8}})_[^/]*$', 1)) FROM {feed})
+  QUALIFY row_number() OVER (PARTITION BY file_name, line_no ORDER BY file_name) = 1
+)"""
+
+
+_NUM_ID_SQL = "CAST(trunc(TRY_CAST({} AS DOUBLE)) AS BIGINT)"
+_STRIP_SQL = r"regexp_replace({}, '^[\s\p{{Z}}\x{{85}}\x{{0B}}]+|[\s\p{{Z}}\x{{85}}\x{{0B}}]+$', '', 'g')"
+
+INCIDENT_REPLACE_SQL = "WITH " + _latest_lines_sql("incident_feed") + f""",
+tok AS (
+  SELECT file_name, line_no, {_tokens_sql('id')} AS id, {_tokens_sql('incident_id')} AS incident_id,
+         {_tokens_sql('category')} AS category, {_tokens_sql('severity')} AS severity,
+         {_tokens_sql('reported_date')} AS reported_date, {_tokens_sql('status')} AS status,
+         {_tokens_sql('resolved_date', ('Na',))} AS resolved_date
+  FROM lines
+), l AS (SELECT *, {_NUM_ID_SQL.format('coalesce(id, incident_id)')} AS num_id FROM tok),
+flag AS (SELECT count(num_id) > 0 AS has_ids FROM l),
+kept AS (
+  SELECT * FROM (SELECT l.* FROM l, flag WHERE flag.has_ids AND num_id IS NOT NULL
+                 QUALIFY row_number() OVER (PARTITION BY num_id ORDER BY file_name, line_no) = 1)
+  UNION ALL
+  SELECT * FROM (SELECT l.* FROM l, flag WHERE flag.has_ids AND num_id IS NULL
+                 ORDER BY file_name, line_no LIMIT 1)
+  UNION ALL
+  SELECT * FROM (SELECT l.* FROM l, flag WHERE NOT flag.has_ids
+                 QUALIFY row_number() OVER (PARTITION BY id, incident_id, category, severity, reported_date,
+                                            status, resolved_date ORDER BY file_name, line_no) = 1)
+), start AS (
+  SELECT coalesce(max(k), 0) + 1 AS s FROM (SELECT id AS k FROM incident_store UNION ALL SELECT num_id FROM l)
+), out AS (
+  SELECT coalesce(num_id, (SELECT s FROM start) - 1
+                  + row_number() OVER (PARTITION BY num_id IS NULL ORDER BY file_name, line_no)) AS id,
+         {_STRIP_SQL.format('category')} AS type, {_STRIP_SQL.format('severity')} AS severity,
+         {_STRIP_SQL.format('status')} AS status, reported_date, resolved_date
+  FROM kept
+), failed AS (
+  SELECT count(*) > 0 AS f FROM kept WHERE category IS NULL OR severity IS NULL OR status IS NULL
+)
+SELECT * FROM out WHERE NOT (SELECT f FROM failed)
+UNION ALL
+SELECT * FROM incident_store WHERE (SELECT f FROM failed)
+"""
+
+TICKET_MIRROR_SQL = "WITH " + _latest_lines_sql("ticket_feed") + f""",
+l AS (
+  SELECT file_name, line_no, {_tokens_sql('id')} AS raw_id, {_NUM_ID_SQL.format(_tokens_sql('id'))} AS num_id,
+         {_tokens_sql('staff')} AS staff, {_tokens_sql('status')} AS status,
+         {_tokens_sql('category')} AS category, {_tokens_sql('opened_date')} AS opened_date,
+         {_tokens_sql('closed_date')} AS closed_date
+  FROM lines
+), acc AS (SELECT * FROM l WHERE raw_id IS NULL OR num_id IS NOT NULL),
+flag AS (SELECT count(num_id) > 0 AS has_ids FROM acc),
+last AS (SELECT * FROM acc WHERE num_id IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY num_id ORDER BY file_name DESC, line_no DESC) = 1),
+start AS (SELECT coalesce(max(k), 0) + 1 AS s FROM (SELECT id AS k FROM ticket_store UNION ALL SELECT num_id FROM l))
+SELECT num_id AS id, staff, status, category, opened_date, closed_date FROM last
+WHERE (SELECT has_ids FROM flag)
+UNION ALL SELECT id, staff, status, category, opened_date, closed_date FROM ticket_store
+WHERE NOT (SELECT has_ids FROM flag)
+UNION ALL
+SELECT (SELECT s FROM start) - 1 + row_number() OVER (ORDER BY file_name, line_no) AS id,
+       staff, status, category, opened_date, closed_date
+FROM acc WHERE num_id IS NULL AND NOT (SELECT has_ids FROM flag)
+"""

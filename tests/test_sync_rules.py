@@ -139,3 +139,13 @@ def test_sync_matrix(spark, case, mirror_ids, upsert_ids):
     assert upserted.applied == (case != "one_bad_line")
     if case == "changed_and_new":
         assert {r.id: r.status for r in mirrored.table.collect()}[2] == "Resolved"
+
+
+@pytest.mark.parametrize("job,sql", [(sync.incident_snapshot_sync, sync.INCIDENT_REPLACE_SQL),
+                                     (sync.ticket_snapshot_sync, sync.TICKET_MIRROR_SQL)],
+                         ids=["incident_snapshot_sync", "ticket_snapshot_sync"])
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_latest_snapshot_sync_matches_reference_sql(spark, request, folder, job, sql):
+    from tests.conftest import assert_same_rows, duck
+    root = request.getfixturevalue(folder)
+    assert_same_rows(job(spark, root), duck(sql, root))
