@@ -54,31 +54,46 @@ def apply_change_batch(table: DataFrame, changes: DataFrame, set_action: str,
     return result, void
 
 
-def audit_status_changes(statuses: DataFrame, changes: DataFrame) -> DataFrame:
+AUDIT_BLOCK = 1 << 16
+
+
+def audit_status_changes(statuses: DataFrame, changes: DataFrame, block: int = AUDIT_BLOCK) -> DataFrame:
     """Per status change or deletion: whether its record existed just before,
     and the status before and after.
 
     ``statuses`` is (domain, record_id, status) of the stored records; ``changes``
     is (change_id, domain, action, record_id, new_value).  The status before a
     change is the value of the latest earlier set request of that record, else
-    the stored one; the window runs per (domain, record) in change order.
+    the stored one.
+
+    That "latest earlier set" is a running value per record.  A plain window per
+    record would put a record changed millions of times into one task, so the
+    change ids are cut into blocks of ``block``: a window per (record, block)
+    sees at most ``block`` rows, and the value carried in from earlier blocks
+    comes from a per-(record, block) summary whose size is the number of blocks
+    a record spans.
     """
-    relevant = changes.where(F.col("action").isin("set_status", "delete"))
-    by_record = Window.partitionBy("domain", "record_id").orderBy("change_id")
-    earlier = by_record.rowsBetween(Window.unboundedPreceding, -1)
-    with_history = (relevant
-                    .withColumn("_prior_set", F.last(
-                        F.when(F.col("action") == "set_status", F.struct(F.col("new_value"))),
-                        ignorenulls=True).over(earlier))
-                    .withColumn("_first_delete", F.min(
-                        F.when(F.col("action") == "delete", F.col("change_id"))).over(
-                        by_record.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
-    stored = statuses.select("domain", "record_id", F.col("status").alias("_stored"),
-                             F.lit(True).alias("_exists"))
-    joined = with_history.join(stored, ["domain", "record_id"], "left")
+    rec = ["domain", "record_id"]
+    relevant = (changes.where(F.col("action").isin("set_status", "delete"))
+                .withColumn("_blk", F.floor(F.col("change_id") / F.lit(block))))
+    set_value = F.when(F.col("action") == "set_status",
+                       F.struct(F.col("change_id"), F.col("new_value").alias("v")))
+    earlier_in_block = (Window.partitionBy(*rec, "_blk").orderBy("change_id")
+                        .rowsBetween(Window.unboundedPreceding, -1))
+    local = relevant.withColumn("_local", F.max(set_value).over(earlier_in_block))
+    per_block = relevant.groupBy(*rec, "_blk").agg(F.max(set_value).alias("_last"))
+    earlier_blocks = Window.partitionBy(*rec).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_block.withColumn("_carry", F.max("_last").over(earlier_blocks)).drop("_last")
+    deletes = (relevant.where(F.col("action") == "delete").groupBy(*rec)
+               .agg(F.min("change_id").alias("_first_delete")))
+    stored = statuses.select(*rec, F.col("status").alias("_stored"), F.lit(True).alias("_exists"))
+    joined = (local.join(carried, rec + ["_blk"], "left")
+              .join(deletes, rec, "left")
+              .join(stored, rec, "left"))
+    prior = F.coalesce(F.col("_local"), F.col("_carry"))
     found = (F.col("_exists").isNotNull()
              & (F.col("_first_delete").isNull() | (F.col("change_id") <= F.col("_first_delete"))))
-    before = F.when(F.col("_prior_set").isNotNull(), F.col("_prior_set.new_value")).otherwise(F.col("_stored"))
+    before = F.when(prior.isNotNull(), prior["v"]).otherwise(F.col("_stored"))
     return joined.select(
         "change_id", "domain", "record_id", "action",
         found.alias("found"),

@@ -87,9 +87,8 @@ def equal_width_histogram(df: DataFrame, value_col: str, max_bins: int = 30,
     value, which is a small table for whole days."""
     values = (df.where(F.col(value_col).isNotNull())
               .groupBy(F.col(value_col).alias("_v")).agg(F.count(F.lit(1)).alias("_n")))
-    bounds = values.agg(F.min("_v").alias("lo"), F.max("_v").alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
+    bounds = values.agg(F.struct(F.min("_v").alias("lo"), F.max("_v").alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
     width = F.ceil((hi - lo + F.lit(1)) / F.lit(max_bins)).cast("bigint")
     start = lo + F.floor((F.col("_v") - lo) / width).cast("bigint") * width
     return (values.groupBy(start.alias("bin_start"))

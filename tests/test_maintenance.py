@@ -38,3 +38,21 @@ def test_status_batch_in_request_order(spark):
     result, void = mt.status_batch(table, changes)
     assert [(r.id, r.status) for r in result.collect()] == [(1, None)]
     assert sorted(r.change_id for r in void.collect()) == [4, 5]
+
+
+def test_audit_carries_status_across_blocks(spark):
+    from opsledger.operators.changes import audit_status_changes
+    statuses = spark.createDataFrame([("ticket", 1, "Open")], "domain string, record_id bigint, status string")
+    changes = spark.createDataFrame(
+        [(1, "ticket", "set_status", 1, "A", None), (5, "ticket", "set_status", 1, None, None),
+         (9, "ticket", "set_status", 1, "C", None), (10, "ticket", "delete", 1, None, None),
+         (12, "ticket", "set_status", 1, "D", None), (13, "ticket", "set_status", 2, "E", None)],
+        CHANGE_SCHEMA)
+    for block in (1, 2, 4, 1 << 16):
+        got = sorted(tuple(r) for r in audit_status_changes(statuses, changes, block).collect())
+        assert got == [(1, "ticket", 1, "set_status", True, "Open", "A"),
+                       (5, "ticket", 1, "set_status", True, "A", None),
+                       (9, "ticket", 1, "set_status", True, None, "C"),
+                       (10, "ticket", 1, "delete", True, "C", None),
+                       (12, "ticket", 1, "set_status", False, None, None),
+                       (13, "ticket", 2, "set_status", False, None, None)], block
