@@ -49,7 +49,7 @@ def refresh(spark: SparkSession, root: str, domain: str, policy,
             outcome.table, tag=day.strftime("%Y%m%d"))
         outcome.release()
         if outcome.applied or mark_on_failure:
-            sync.record_marks(spark, root, run, sync.snapshot_files(lines))
+            sync.record_marks(spark, root, run, domain, day)
         table = spark.read.schema(schema).parquet(folder)
     written = {}
     for name, figure in figures.items():

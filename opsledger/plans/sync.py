@@ -227,19 +227,19 @@ def resolve_export_date(feed: DataFrame, export_date=None):
     return feeds.as_date(export_date) if export_date else feeds.latest_export_date(feed)
 
 
-def snapshot_files(lines: DataFrame) -> DataFrame:
-    return lines.select("file_name").distinct().withColumnRenamed("file_name", "path")
-
-
-def record_marks(spark: SparkSession, root: str, run: str, files: DataFrame) -> str | None:
-    """Advance the sync marks of ``files`` (paths) to their listed mtime; the
-    new marks table is written as a new version.  Skipped when the landing
-    listing is not among the tables."""
+def record_marks(spark: SparkSession, root: str, run: str, domain: str, day) -> str | None:
+    """Advance the sync marks of the listed files of export ``day`` to their
+    listed mtime; the new marks table is written as a new version.  The files
+    come from the landing listing (one row per file), not from a scan of the
+    feed.  Skipped when the landing listing is not among the tables."""
     if not fs.exists(spark, f"{root.rstrip('/')}/landing_files.parquet"):
         return None
     landing = read_table(spark, root, "landing_files")
     marks = read_table(spark, root, "sync_marks")
-    synced = landing.join(files, "path", "left_semi").select("path", "modified_at")
+    synced = (landing.where((F.col("domain") == LANDING_DOMAIN[domain])
+                            & F.col("path").endswith(".csv")
+                            & (feeds.export_date("path") == F.lit(day)))
+              .select("path", "modified_at"))
     return VersionedTable(spark, f"{run}/tables/sync_marks", schemas.SYNC_MARKS).write(
         advance_marks(marks, synced))
 
@@ -262,7 +262,7 @@ def run_sync(spark: SparkSession, root: str, domain: str, policy, export_date=No
     folder = table.write(outcome.table, tag=day.strftime("%Y%m%d"))
     outcome.release()
     if outcome.applied or always_mark:
-        record_marks(spark, root, run, snapshot_files(lines))
+        record_marks(spark, root, run, domain, day)
     if outcome.reason:
         fs.write_text(spark, f"{run}/outcome.txt", outcome.reason)
     return spark.read.schema(schema).parquet(folder), outcome, run

@@ -149,3 +149,19 @@ def test_latest_snapshot_sync_matches_reference_sql(spark, request, folder, job,
     from tests.conftest import assert_same_rows, duck
     root = request.getfixturevalue(folder)
     assert_same_rows(job(spark, root), duck(sql, root))
+
+
+def test_sync_advances_marks_of_the_snapshot_files_only(spark, sf_small):
+    import os
+    from opsledger.sources.tables import read_table
+    table, outcome, run = sync.run_sync(spark, sf_small, "ticket", sync.mirror_tickets, "20250113",
+                                        always_mark=True)
+    marks_root = os.path.join(run.replace("file:", ""), "tables", "sync_marks")
+    version = sorted(d for d in os.listdir(marks_root) if d.startswith("v="))[-1]
+    marks = spark.read.parquet(os.path.join(marks_root, version))
+    old = read_table(spark, sf_small, "sync_marks")
+    landing = read_table(spark, sf_small, "landing_files")
+    changed = {r.path for r in marks.subtract(old).collect()}
+    assert changed == {"landing/tickets/tickets_20250113_p00_s1.csv"}
+    new_mtime = marks.where("path = 'landing/tickets/tickets_20250113_p00_s1.csv'").first().synced_mtime
+    assert new_mtime == landing.where("path = 'landing/tickets/tickets_20250113_p00_s1.csv'").first().modified_at
