@@ -337,24 +337,36 @@ def snapshot_preview(spark: SparkSession, root: str, export_date=None, n: int =
 
 
 def incident_snapshot_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Per landed incident file: defect counts the sync has to handle."""
+    """Per landed incident file: defect counts the sync has to handle.
+
+    Copies of a line are identical, so every per-line flag is computed on the
+    raw rows as a number and the copies collapse with ``max`` in a hash
+    aggregate (fixed-width buffers, combined map-side); only the line count and
+    the first line of each id need further grouping.
+    """
     from ..functions.dates import dated_timestamp
     feed = read_table(spark, root, "incident_feed")
-    copies = feed.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("_copies"),
-                                         *[F.first(c).alias(c) for c in feeds.INCIDENT_FIELDS])
-    lines = feeds.incident_lines(copies)
-    first_of_id = (lines.where(F.col("num_id").isNotNull())
+    raw = feeds.incident_lines(feed)
+    flag = lambda cond: F.when(cond, 1).otherwise(0)
+    per_line = raw.groupBy(*LINE_KEY).agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.max("num_id").alias("num_id"),
+        F.max(flag(F.col("raw_id").isNull())).alias("_no_id"),
+        F.max(flag(F.col("raw_id").isNotNull() & F.col("num_id").isNull())).alias("_bad_id"),
+        F.max(flag(F.col("category").isNull() | F.col("severity").isNull()
+                   | F.col("status").isNull())).alias("_null_label"),
+        F.max(flag(dated_timestamp("reported_date").isNull())).alias("_undated"))
+    first_of_id = (per_line.where(F.col("num_id").isNotNull())
                    .groupBy("file_name", "num_id").agg(F.min("line_no").alias("_first_line")))
-    judged = lines.join(first_of_id, ["file_name", "num_id"], "left")
+    judged = per_line.join(first_of_id, ["file_name", "num_id"], "left")
     return judged.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("_copies") - 1).cast("bigint").alias("relanded_lines"),
-        F.count(F.when(F.col("raw_id").isNull(), 1)).alias("without_id"),
-        F.count(F.when(F.col("raw_id").isNotNull() & F.col("num_id").isNull(), 1)).alias("malformed_ids"),
+        F.sum("_no_id").cast("bigint").alias("without_id"),
+        F.sum("_bad_id").cast("bigint").alias("malformed_ids"),
         F.count(F.when(F.col("line_no") > F.col("_first_line"), 1)).alias("repeated_ids"),
-        F.count(F.when(F.col("category").isNull() | F.col("severity").isNull()
-                       | F.col("status").isNull(), 1)).alias("null_labels"),
-        F.count(F.when(dated_timestamp("reported_date").isNull(), 1)).alias("undated"))
+        F.sum("_null_label").cast("bigint").alias("null_labels"),
+        F.sum("_undated").cast("bigint").alias("undated"))
 
 
 def snapshot_distinct_ids_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -465,3 +477,24 @@ SELECT (SELECT s FROM start) - 1 + row_number() OVER (ORDER BY file_name, line_n
        staff, status, category, opened_date, closed_date
 FROM acc WHERE num_id IS NULL AND NOT (SELECT has_ids FROM flag)
 """
+
+
+PROFILE_SQL = r"""
+WITH d AS (
+  SELECT file_name, line_no, count(*) AS copies,
+         max(CASE WHEN coalesce(""" + _tokens_sql("id") + ", " + _tokens_sql("incident_id") + r""") IS NULL THEN 1 ELSE 0 END) AS no_id,
+         max(""" + _NUM_ID_SQL.format("coalesce(" + _tokens_sql("id") + ", " + _tokens_sql("incident_id") + ")") + r""") AS num_id,
+         max(CASE WHEN """ + _tokens_sql("category") + " IS NULL OR " + _tokens_sql("severity") + " IS NULL OR " + _tokens_sql("status") + r""" IS NULL THEN 1 ELSE 0 END) AS null_label,
+         max(CASE WHEN regexp_full_match(reported_date,
+               '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?')
+               AND TRY_CAST(regexp_replace(reported_date, '(Z|[+-][0-9]{2}:[0-9]{2})$', '') AS TIMESTAMP) IS NOT NULL
+             THEN 0 ELSE 1 END) AS undated
+  FROM incident_feed GROUP BY 1, 2
+), f AS (SELECT file_name, num_id, min(line_no) AS first_line FROM d WHERE num_id IS NOT NULL GROUP BY 1, 2)
+SELECT d.file_name, count(*) AS lines, sum(copies - 1) AS relanded_lines, sum(no_id) AS without_id,
+       sum(CASE WHEN no_id = 0 AND d.num_id IS NULL THEN 1 ELSE 0 END) AS malformed_ids,
+       count(*) FILTER (WHERE d.line_no > f.first_line) AS repeated_ids,
+       sum(null_label) AS null_labels, sum(undated) AS undated
+FROM d LEFT JOIN f ON f.file_name = d.file_name AND f.num_id = d.num_id
+GROUP BY 1
+"""

@@ -165,3 +165,10 @@ def test_sync_advances_marks_of_the_snapshot_files_only(spark, sf_small):
     assert changed == {"landing/tickets/tickets_20250113_p00_s1.csv"}
     new_mtime = marks.where("path = 'landing/tickets/tickets_20250113_p00_s1.csv'").first().synced_mtime
     assert new_mtime == landing.where("path = 'landing/tickets/tickets_20250113_p00_s1.csv'").first().modified_at
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_snapshot_profile_matches_reference_sql(spark, request, folder):
+    from tests.conftest import assert_same_rows, duck
+    root = request.getfixturevalue(folder)
+    assert_same_rows(sync.incident_snapshot_profile(spark, root), duck(sync.PROFILE_SQL, root))
