@@ -498,3 +498,74 @@ SELECT d.file_name, count(*) AS lines, sum(copies - 1) AS relanded_lines, sum(no
 FROM d LEFT JOIN f ON f.file_name = d.file_name AND f.num_id = d.num_id
 GROUP BY 1
 """
+
+
+def _dataset_judged_sql() -> str:
+    dec = "'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)'"
+    whole = "'[+-]?[0-9]+'"
+    return "WITH " + _latest_lines_sql("dataset_feed") + f""",
+tok AS (
+  SELECT file_name, line_no, {_tokens_sql('id')} AS raw_id,
+         coalesce({_tokens_sql('dataset_name')}, {_tokens_sql('name')}) AS dataset_name,
+         {_tokens_sql('source')} AS source, {_tokens_sql('size_mb')} AS size_mb,
+         {_tokens_sql('rows')} AS r, {_tokens_sql('upload_date')} AS upload_date
+  FROM lines
+), l AS (
+  SELECT *, {_NUM_ID_SQL.format('raw_id')} AS num_id,
+         CASE WHEN raw_id IS NOT NULL AND {_NUM_ID_SQL.format('raw_id')} IS NULL THEN 'malformed_id'
+              WHEN size_mb IS NOT NULL AND NOT regexp_full_match(size_mb, {dec}) THEN 'malformed_size'
+              WHEN r IS NULL THEN 'missing_rows'
+              WHEN NOT regexp_full_match(r, {whole}) THEN 'malformed_rows' END AS reason
+  FROM tok
+)"""
+
+
+DATASET_REJECTS_SQL = _dataset_judged_sql() + """
+SELECT file_name, line_no, reason FROM l WHERE reason IS NOT NULL
+"""
+
+DATASET_MIRROR_SQL = _dataset_judged_sql() + """,
+acc AS (SELECT * FROM l WHERE reason IS NULL),
+flag AS (SELECT count(num_id) > 0 AS has_ids FROM acc),
+last AS (SELECT * FROM acc WHERE num_id IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY num_id ORDER BY file_name DESC, line_no DESC) = 1),
+start AS (SELECT coalesce(max(k), 0) + 1 AS s FROM (SELECT id AS k FROM dataset_store UNION ALL SELECT num_id FROM l))
+SELECT num_id AS id, dataset_name, source, CAST(size_mb AS DOUBLE) AS size_mb, CAST(r AS BIGINT) AS "rows",
+       upload_date FROM last WHERE (SELECT has_ids FROM flag)
+UNION ALL SELECT id, dataset_name, source, size_mb, "rows", upload_date FROM dataset_store
+WHERE NOT (SELECT has_ids FROM flag)
+UNION ALL
+SELECT (SELECT s FROM start) - 1 + row_number() OVER (ORDER BY file_name, line_no) AS id,
+       dataset_name, source, CAST(size_mb AS DOUBLE), CAST(r AS BIGINT), upload_date
+FROM acc WHERE num_id IS NULL AND NOT (SELECT has_ids FROM flag)
+"""
+
+DATASET_UPSERT_SQL = _dataset_judged_sql() + """,
+bad AS (SELECT count(*) > 0 AS failed FROM l WHERE reason IS NOT NULL),
+last AS (SELECT * FROM l WHERE num_id IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY num_id ORDER BY file_name DESC, line_no DESC) = 1),
+start AS (SELECT coalesce(max(k), 0) + 1 AS s FROM (SELECT id AS k FROM dataset_store UNION ALL SELECT num_id FROM l)),
+new AS (
+  SELECT num_id AS id, dataset_name, source, CAST(size_mb AS DOUBLE) AS size_mb, CAST(r AS BIGINT) AS "rows",
+         upload_date FROM last
+  UNION ALL
+  SELECT (SELECT s FROM start) - 1 + row_number() OVER (ORDER BY file_name, line_no),
+         dataset_name, source, CAST(size_mb AS DOUBLE), CAST(r AS BIGINT), upload_date
+  FROM l WHERE num_id IS NULL
+)
+SELECT * FROM dataset_store WHERE (SELECT failed FROM bad)
+UNION ALL
+SELECT * FROM dataset_store WHERE NOT (SELECT failed FROM bad) AND id NOT IN (SELECT id FROM new)
+UNION ALL
+SELECT * FROM new WHERE NOT (SELECT failed FROM bad)
+"""
+
+TICKET_REJECTS_SQL = "WITH " + _latest_lines_sql("ticket_feed") + f"""
+SELECT file_name, line_no, id AS raw_id, 'malformed_id' AS reason FROM lines
+WHERE {_tokens_sql('id')} IS NOT NULL AND {_NUM_ID_SQL.format(_tokens_sql('id'))} IS NULL
+"""
+
+SNAPSHOT_PREVIEW_SQL = "WITH " + _latest_lines_sql("incident_feed") + """
+SELECT file_name, line_no, id, incident_id, category, severity, reported_date, status, resolved_date
+FROM lines ORDER BY file_name, line_no LIMIT 10
+"""

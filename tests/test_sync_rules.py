@@ -172,3 +172,17 @@ def test_snapshot_profile_matches_reference_sql(spark, request, folder):
     from tests.conftest import assert_same_rows, duck
     root = request.getfixturevalue(folder)
     assert_same_rows(sync.incident_snapshot_profile(spark, root), duck(sync.PROFILE_SQL, root))
+
+
+@pytest.mark.parametrize("job,sql", [
+    (sync.dataset_snapshot_sync, "DATASET_MIRROR_SQL"),
+    (sync.dataset_upsert_sync, "DATASET_UPSERT_SQL"),
+    (sync.dataset_snapshot_rejects, "DATASET_REJECTS_SQL"),
+    (sync.ticket_snapshot_rejects, "TICKET_REJECTS_SQL"),
+    (sync.snapshot_preview, "SNAPSHOT_PREVIEW_SQL"),
+], ids=lambda v: getattr(v, "__name__", v))
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_snapshot_jobs_match_reference_sql(spark, request, folder, job, sql):
+    from tests.conftest import assert_same_rows, duck
+    root = request.getfixturevalue(folder)
+    assert_same_rows(job(spark, root), duck(getattr(sync, sql), root))
