@@ -569,3 +569,53 @@ SNAPSHOT_PREVIEW_SQL = "WITH " + _latest_lines_sql("incident_feed") + """
 SELECT file_name, line_no, id, incident_id, category, severity, reported_date, status, resolved_date
 FROM lines ORDER BY file_name, line_no LIMIT 10
 """
+
+
+TICKET_UPSERT_SQL = "WITH " + _latest_lines_sql("ticket_feed") + f""",
+l AS (
+  SELECT file_name, line_no, {_tokens_sql('id')} AS raw_id, {_NUM_ID_SQL.format(_tokens_sql('id'))} AS num_id,
+         {_tokens_sql('staff')} AS staff, {_tokens_sql('status')} AS status,
+         {_tokens_sql('category')} AS category, {_tokens_sql('opened_date')} AS opened_date,
+         {_tokens_sql('closed_date')} AS closed_date
+  FROM lines
+), bad AS (SELECT count(*) > 0 AS failed FROM l WHERE raw_id IS NOT NULL AND num_id IS NULL),
+last AS (SELECT * FROM l WHERE num_id IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY num_id ORDER BY file_name DESC, line_no DESC) = 1),
+start AS (SELECT coalesce(max(k), 0) + 1 AS s FROM (SELECT id AS k FROM ticket_store UNION ALL SELECT num_id FROM l)),
+new AS (
+  SELECT num_id AS id, staff, status, category, opened_date, closed_date FROM last
+  UNION ALL
+  SELECT (SELECT s FROM start) - 1 + row_number() OVER (ORDER BY file_name, line_no),
+         staff, status, category, opened_date, closed_date
+  FROM l WHERE num_id IS NULL
+)
+SELECT * FROM ticket_store WHERE (SELECT failed FROM bad)
+UNION ALL
+SELECT * FROM ticket_store WHERE NOT (SELECT failed FROM bad) AND id NOT IN (SELECT id FROM new)
+UNION ALL
+SELECT * FROM new WHERE NOT (SELECT failed FROM bad)
+"""
+
+DROPPED_LINES_SQL = "WITH " + _latest_lines_sql("incident_feed") + f""",
+tok AS (
+  SELECT file_name, line_no, {_tokens_sql('id')} AS id, {_tokens_sql('incident_id')} AS incident_id,
+         {_tokens_sql('category')} AS category, {_tokens_sql('severity')} AS severity,
+         {_tokens_sql('reported_date')} AS reported_date, {_tokens_sql('status')} AS status,
+         {_tokens_sql('resolved_date', ('Na',))} AS resolved_date
+  FROM lines
+), l AS (SELECT *, {_NUM_ID_SQL.format('coalesce(id, incident_id)')} AS num_id FROM tok),
+flag AS (SELECT count(num_id) > 0 AS has_ids FROM l),
+ranked AS (
+  SELECT l.*,
+         row_number() OVER (PARTITION BY num_id ORDER BY file_name, line_no) AS by_id,
+         row_number() OVER (PARTITION BY id, incident_id, category, severity, reported_date, status,
+                            resolved_date ORDER BY file_name, line_no) AS by_fields
+  FROM l
+)
+SELECT file_name, line_no, num_id AS id,
+       CASE WHEN (SELECT has_ids FROM flag) THEN
+            CASE WHEN num_id IS NOT NULL THEN 'repeated_id' ELSE 'extra_idless' END
+            ELSE 'repeated_line' END AS reason
+FROM ranked
+WHERE CASE WHEN (SELECT has_ids FROM flag) THEN by_id > 1 ELSE by_fields > 1 END
+"""

@@ -56,3 +56,20 @@ def test_audit_carries_status_across_blocks(spark):
                        (10, "ticket", 1, "delete", True, "C", None),
                        (12, "ticket", 1, "set_status", False, None, None),
                        (13, "ticket", 2, "set_status", False, None, None)], block
+
+
+def test_csv_export_round_trip_keeps_awkward_text(spark, tmp_path):
+    from opsledger import schemas
+    from opsledger.sources.csv_io import read_csv_snapshot, write_csv
+    # Made-up incident rows with commas, quotes, a line break, edge spaces, non-ASCII and an empty string.
+    rows = [(1, "Phish, \"spear\"", " High ", "Open", "2024-01-01", None),
+            (2, "Défacement\nsite", "Low", "", "2024-01-02", "2024-01-03"),
+            (3, None, "Critical", "Open", None, None)]
+    table = spark.createDataFrame(rows, schemas.INCIDENT_STORE).repartition(3)
+    folder = str(tmp_path / "csv")
+    write_csv(table, folder)
+    back = read_csv_snapshot(spark, folder, multiline=True)
+    got = sorted(tuple(r) for r in back.collect())
+    assert got == [("1", "Phish, \"spear\"", " High ", "Open", "2024-01-01", None),
+                   ("2", "Défacement\nsite", "Low", None, "2024-01-02", "2024-01-03"),
+                   ("3", None, "Critical", "Open", None, None)]

@@ -186,3 +186,14 @@ def test_snapshot_jobs_match_reference_sql(spark, request, folder, job, sql):
     from tests.conftest import assert_same_rows, duck
     root = request.getfixturevalue(folder)
     assert_same_rows(job(spark, root), duck(getattr(sync, sql), root))
+
+
+@pytest.mark.parametrize("job,sql", [
+    (sync.ticket_upsert_sync, "TICKET_UPSERT_SQL"),
+    (sync.incident_snapshot_dropped_lines, "DROPPED_LINES_SQL"),
+], ids=lambda v: getattr(v, "__name__", v))
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_more_snapshot_jobs_match_reference_sql(spark, request, folder, job, sql):
+    from tests.conftest import assert_same_rows, duck
+    root = request.getfixturevalue(folder)
+    assert_same_rows(job(spark, root), duck(getattr(sync, sql), root))
