@@ -355,3 +355,19 @@ OPEN_BY_SEVERITY_SQL = "WITH " + DATED_INCIDENTS_SQL + """
 SELECT severity, count(*) AS open_incidents, min(reported_ts) AS oldest_reported
 FROM d WHERE lower(status) = 'open' AND severity IS NOT NULL GROUP BY 1
 """
+
+ISO_DAYS_SQL_TEMPLATE = r"""
+SELECT id, CAST(CASE
+    WHEN NOT (regexp_full_match({a}, '{iso}') AND regexp_full_match({b}, '{iso}')) THEN NULL
+    WHEN regexp_matches({a}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') AND regexp_matches({b}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$')
+      THEN floor((epoch_us(TRY_CAST({b} AS TIMESTAMPTZ)) - epoch_us(TRY_CAST({a} AS TIMESTAMPTZ))) / 86400000000.0)
+    WHEN NOT regexp_matches({a}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') AND NOT regexp_matches({b}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$')
+      THEN floor((epoch_us(TRY_CAST({b} AS TIMESTAMP)) - epoch_us(TRY_CAST({a} AS TIMESTAMP))) / 86400000000.0)
+  END AS BIGINT) AS resolution_days
+FROM {table}
+"""
+_ISO_SQL_PATTERN = r"[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([T ][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}([.][0-9]{{1,6}})?)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})?)?"
+
+INCIDENT_DAYS_SQL = ISO_DAYS_SQL_TEMPLATE.format(
+    a="reported_date", b="resolved_date", table="incident_store",
+    iso=_ISO_SQL_PATTERN.replace("{{", "{").replace("}}", "}"))

@@ -421,7 +421,7 @@ lines AS (
 _NUM_ID_SQL = "CAST(trunc(TRY_CAST({} AS DOUBLE)) AS BIGINT)"
 _STRIP_SQL = r"regexp_replace({}, '^[\s\p{{Z}}\x{{85}}\x{{0B}}]+|[\s\p{{Z}}\x{{85}}\x{{0B}}]+$', '', 'g')"
 
-INCIDENT_REPLACE_SQL = "WITH " + _latest_lines_sql("incident_feed") + f""",
+_INCIDENT_KEPT_CTES = "WITH " + _latest_lines_sql("incident_feed") + f""",
 tok AS (
   SELECT file_name, line_no, {_tokens_sql('id')} AS id, {_tokens_sql('incident_id')} AS incident_id,
          {_tokens_sql('category')} AS category, {_tokens_sql('severity')} AS severity,
@@ -448,7 +448,10 @@ kept AS (
          {_STRIP_SQL.format('category')} AS type, {_STRIP_SQL.format('severity')} AS severity,
          {_STRIP_SQL.format('status')} AS status, reported_date, resolved_date
   FROM kept
-), failed AS (
+)
+"""
+
+INCIDENT_REPLACE_SQL = _INCIDENT_KEPT_CTES + """, failed AS (
   SELECT count(*) > 0 AS f FROM kept WHERE category IS NULL OR severity IS NULL OR status IS NULL
 )
 SELECT * FROM out WHERE NOT (SELECT f FROM failed)
@@ -619,3 +622,15 @@ SELECT file_name, line_no, num_id AS id,
 FROM ranked
 WHERE CASE WHEN (SELECT has_ids FROM flag) THEN by_id > 1 ELSE by_fields > 1 END
 """
+
+
+INCIDENT_SAVE_SQL = _INCIDENT_KEPT_CTES + """
+SELECT s.id, CASE WHEN o.id IS NULL THEN s.type ELSE o.type END AS type,
+       CASE WHEN o.id IS NULL THEN s.severity ELSE o.severity END AS severity,
+       CASE WHEN o.id IS NULL THEN s.status ELSE o.status END AS status,
+       CASE WHEN o.id IS NULL THEN s.reported_date ELSE o.reported_date END AS reported_date,
+       CASE WHEN o.id IS NULL THEN s.resolved_date ELSE o.resolved_date END AS resolved_date
+FROM incident_store s LEFT JOIN (SELECT * FROM out WHERE id IN (SELECT num_id FROM kept)) o ON o.id = s.id
+UNION ALL
+SELECT * FROM out WHERE id NOT IN (SELECT num_id FROM kept WHERE num_id IS NOT NULL)
+"""

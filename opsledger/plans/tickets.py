@@ -16,6 +16,7 @@ from ..functions.dates import (lenient_elapsed_days, month_start, strict_ticket_
                                strict_ticket_timestamp)
 from ..operators import metrics
 from ..sources.tables import read_table
+from .incidents import ISO_DAYS_SQL_TEMPLATE, _ISO_SQL_PATTERN
 
 SLA_DAYS = 7
 PERCENTILES = [0.5, 0.75, 0.9]
@@ -272,3 +273,18 @@ SELECT CAST(date_trunc('month', TRY_CAST(opened_date AS TIMESTAMP)) AS DATE) AS
             THEN (count(*) FILTER (WHERE resolution_days <= 7)) / count(resolution_days) END AS compliance
 FROM t WHERE opened_date IS NOT NULL GROUP BY 1
 """
+
+LENIENT_DAYS_SQL = """
+WITH strict AS (""" + ISO_DAYS_SQL_TEMPLATE.format(
+    a="opened_date", b="closed_date", table="ticket_store",
+    iso=_ISO_SQL_PATTERN.replace("{{", "{").replace("}}", "}")) + r""")
+SELECT t.id, CASE
+    WHEN regexp_full_match(t.opened_date, '""" + _ISO_SQL_PATTERN.replace("{{", "{").replace("}}", "}") + r"""')
+     AND regexp_full_match(t.closed_date, '""" + _ISO_SQL_PATTERN.replace("{{", "{").replace("}}", "}") + r"""')
+      THEN s.resolution_days
+    WHEN regexp_full_match(t.opened_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+     AND regexp_full_match(t.closed_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+      THEN CAST(TRY_CAST(t.closed_date AS DATE) - TRY_CAST(t.opened_date AS DATE) AS BIGINT)
+  END AS resolution_days
+FROM ticket_store t JOIN strict s ON s.id = t.id
+"""

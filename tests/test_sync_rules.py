@@ -197,3 +197,19 @@ def test_more_snapshot_jobs_match_reference_sql(spark, request, folder, job, sql
     from tests.conftest import assert_same_rows, duck
     root = request.getfixturevalue(folder)
     assert_same_rows(job(spark, root), duck(getattr(sync, sql), root))
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_save_semantics_match_reference_sql(spark, request, folder):
+    from tests.conftest import assert_same_rows, duck
+    root = request.getfixturevalue(folder)
+    assert_same_rows(sync.incident_insert_or_update(spark, root), duck(sync.INCIDENT_SAVE_SQL, root))
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_per_record_durations_match_reference_sql(spark, request, folder):
+    from opsledger.plans import incidents, tickets
+    from tests.conftest import assert_same_rows, duck
+    root = request.getfixturevalue(folder)
+    assert_same_rows(incidents.incident_resolution_days(spark, root), duck(incidents.INCIDENT_DAYS_SQL, root))
+    assert_same_rows(tickets.ticket_resolution_days(spark, root), duck(tickets.LENIENT_DAYS_SQL, root))
