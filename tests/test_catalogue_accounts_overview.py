@@ -56,6 +56,7 @@ def test_size_classes_and_archive_boundaries(spark):
 
 
 def test_registration_refusals(spark):
+    # Made-up accounts and sign-up requests; the hashes are placeholders.
     accounts = spark.createDataFrame([(5, "ann", "h", "Admin"), (9, "Bob", "h", "Guest")],
                                      "id bigint, username string, password_hash string, role string")
     requests = spark.createDataFrame(
