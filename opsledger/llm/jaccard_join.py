@@ -192,6 +192,14 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
+def distinct_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The documents without those that are linked to one with a smaller id, columns as they were."""
+    later = (similar_documents(documents, size, percent).where("component_id < doc_id")
+             .select("doc_id").distinct().checkpoint())
+    small = later.count() <= BROADCAST_DOCUMENTS
+    return documents.join(F.broadcast(later) if small else later, "doc_id", "left_anti").select(*documents.columns)
+
+
 def linked_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word sequences."""
     return similar_documents(spark.read.parquet(f"{root}/documents.parquet"), size=3, percent=90)

@@ -145,6 +145,19 @@ def without_lines(text: Column, removed: Column) -> Column:
     return F.when(removed.isNull(), text).otherwise(rest(text, removed))
 
 
+def kept_documents(documents: DataFrame, host: str = "source") -> DataFrame:
+    """The documents that pass, columns as they were, without their host's frequent lines.
+
+    ``n_chars``, if there, is counted anew."""
+    verdicts = (judge_documents(documents, host).where("kept").select("doc_id", "removed_lines")
+                .dropDuplicates(["doc_id"]))
+    cleaned = documents.join(verdicts, "doc_id").withColumn(
+        "text", without_lines(F.col("text"), F.col("removed_lines")))
+    if "n_chars" in documents.columns:
+        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+    return cleaned.select(*documents.columns)
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality statistics and verdict of every document."""
     judged = judge_documents(spark.read.parquet(f"{root}/documents.parquet"))
