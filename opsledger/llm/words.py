@@ -59,7 +59,7 @@ def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _powers_to(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(base, 1 << max(22, int(size).bit_length()))
+    return _powers(base, 1 << max(19, int(size).bit_length()))
 
 
 @dataclass(frozen=True)
