@@ -14,6 +14,8 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .words import in_pieces
+
 #: How the rank files' tokenizers split text before merging bytes.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -60,24 +62,22 @@ def encode(texts: Column, ranks: bytes) -> Column:
     """Token ids of each text, packed as little-endian unsigned 32-bit integers.
 
     Null and empty texts give no ids.  Strings that name special tokens are ordinary text."""
-    @F.arrow_udf("binary")
     def packed_ids(batch: pa.Array) -> pa.Array:
         encoder = encoding(ranks)
         return pa.array([encode_text(encoder, t.as_py()) for t in batch], pa.binary())
 
-    return packed_ids(texts)
+    return in_pieces(packed_ids, "binary", texts)
 
 
 def decode(ids: Column, ranks: bytes) -> Column:
     """The raw bytes that packed token ids stand for; they need not be valid UTF-8
     when the ids were cut out of a longer sequence.  Null ids give no bytes."""
-    @F.arrow_udf("binary")
     def raw_bytes(batch: pa.Array) -> pa.Array:
         encoder = encoding(ranks)
         return pa.array([encoder.decode_bytes(np.frombuffer(i.as_py() or b"", "<u4").tolist())
                          for i in batch], pa.binary())
 
-    return raw_bytes(ids)
+    return in_pieces(raw_bytes, "binary", ids)
 
 
 def encode_documents(documents: DataFrame, ranks: bytes) -> DataFrame:

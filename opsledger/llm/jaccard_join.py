@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 from .components import connected_components
-from .words import SPACED_ANY_CASE, hashed_words, mixed
+from .words import SPACED_ANY_CASE, hashed_words, in_pieces, mixed
 
 #: Chance that a link exactly at the threshold shares no signature.
 MISS_CHANCE = 1e-9
@@ -148,7 +148,7 @@ def _groups_with_sets(documents: DataFrame, groups: DataFrame, size: int) -> Dat
     part, other = F.pmod(F.xxhash64("doc_id"), "parts"), F.col("other")
     return (documents.select("doc_id", "text").join(F.broadcast(sized) if small else sized, "doc_id")
             .select("doc_id", "component", "parts", part.alias("part"),
-                    F.arrow_udf(sets, "array<long>")("text").alias("shingles"))
+                    in_pieces(sets, "array<long>", "text").alias("shingles"))
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
             .where((F.col("parts") == 1) | (other != F.col("part")))
             .select("doc_id", "shingles", "component", F.least("part", "other").alias("first"),
@@ -163,8 +163,8 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     ``doc_id`` reachable by links.  Documents without words are linked with nothing.
     Repeated rows of a document are given once for each row, in the same component."""
     ensure_checkpoint_dir(documents.sparkSession)
-    signed = (documents.select("doc_id", F.arrow_udf(
-        _signer(size, percent), "n_shingles long, content long, signatures array<long>")("text").alias("signed"))
+    signed = (documents.select("doc_id", in_pieces(
+        _signer(size, percent), "n_shingles long, content long, signatures array<long>", "text").alias("signed"))
         .select("doc_id", "signed.*").checkpoint())
     # Equal sets are one set from here on.
     filled = signed.where("n_shingles > 0")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
-from .words import SPACED, hashed_words, mixed
+from .words import SPACED, hashed_words, in_pieces, mixed
 
 MAX_DOCUMENTS = 30
 MIN_VARIETY = 0.8
@@ -117,7 +117,7 @@ def judge_documents(documents: DataFrame, host: str = "source") -> DataFrame:
     have no words and fail.  Null hosts are one host.  Repeated rows are judged each."""
     ensure_checkpoint_dir(documents.sparkSession)
     profiled = (documents.select("doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
-                                 F.arrow_udf(_profile, _PROFILE_DDL)("text").alias("profile"))
+                                 in_pieces(_profile, _PROFILE_DDL, "text").alias("profile"))
                 .select("doc_id", "host", "profile.*", F.monotonically_increasing_id().alias("row"))
                 .checkpoint())
     lines = profiled.select("row", "host", F.inline("lines"))

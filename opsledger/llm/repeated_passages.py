@@ -24,7 +24,7 @@ from ..session import ensure_checkpoint_dir
 from .words import SPACED, Words, hashed_words
 
 PASSAGE = 50
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 #: Text that the word runs of one task come from, on average.
 BUCKET_BYTES = 16 << 20
 #: Lists of word positions up to this size are sent to every executor, larger ones joined by key.

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .byte_bpe import RANK_FILE, read_ranks
+from .words import in_pieces
 
 KNOWN_PRE_TOKENS = 400_000
 GROUP_CHARS = 1 << 20
@@ -84,7 +85,6 @@ def _counter(ranks: bytes) -> UnigramCounter:
 
 def count_tokens(texts: Column, ranks: bytes) -> Column:
     """``n_pre_tokens`` and ``n_tokens`` of each text; both are 0 for null and empty texts."""
-    @F.arrow_udf("n_pre_tokens long, n_tokens long")
     def counted(batch: pa.Array) -> pa.Array:
         counter, rows = _counter(ranks), []
         texts = iter(batch)
@@ -93,7 +93,7 @@ def count_tokens(texts: Column, ranks: bytes) -> Column:
         return pa.array([{"n_pre_tokens": p, "n_tokens": n} for p, n in rows],
                         pa.struct([("n_pre_tokens", pa.int64()), ("n_tokens", pa.int64())]))
 
-    return counted(texts)
+    return in_pieces(counted, "n_pre_tokens long, n_tokens long", texts)
 
 
 def _group(texts) -> list[str]:

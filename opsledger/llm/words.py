@@ -8,18 +8,33 @@ once, without a Python object per word.  Hashes are the same in every process.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 18
+PIECE_ROWS = 1_000
 _BASE = 0x9E3779B97F4A7C15
 _STEP = 0xD6E8FEB86659FD93
 
 
+def in_pieces(function: Callable[[pa.Array], pa.Array], returns: str, column: str | Column) -> Column:
+    """Apply a function of Arrow arrays to a column, a thousand rows at a time.
+
+    Spark's own batches hold ten times as many texts, and as much of every result."""
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for at in range(0, len(batch), PIECE_ROWS):
+                yield function(batch.slice(at, PIECE_ROWS))
+
+    return F.arrow_udf(run, returns)(column)
+
+
 @dataclass(frozen=True)
 class WordRule:
     """Which bytes belong to words, and what value each counts with."""
@@ -51,7 +66,7 @@ SPACED_ANY_CASE = _rule(_SPACES, fold_case=True)
 ALPHANUMERIC_ANY_CASE = _rule([b for b in range(128) if not chr(b).isalnum()], fold_case=True)
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = pow(base, -1, 1 << 64)
     return tuple(np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(size, b, np.uint64)]))
