@@ -20,14 +20,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DATED_PATTERN = (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
-                 r"([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$")
+                 r"([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z")
 ISO_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-               r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$")
-ZONE_SUFFIX_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
-TICKET_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$"
-DATE_ONLY_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-
-MICROS_PER_DAY = 86_400_000_000
+               r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z")
+ZONE_SUFFIX_PATTERN = r"(?<=:[0-9]{2}|\.[0-9]{1,9})(Z|[+-][0-9]{2}:[0-9]{2})\z"
+TICKET_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?\z"
+DATE_ONLY_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def _col(c) -> Column:
@@ -38,10 +36,23 @@ def _ntz(c: Column) -> Column:
     return c.try_cast("timestamp_ntz")
 
 
+def _clock_text(c: Column) -> Column:
+    """A date text without its zone suffix."""
+    return F.regexp_replace(c, ZONE_SUFFIX_PATTERN, "")
+
+
+def _zone_offset(c: Column) -> Column:
+    """Offset of a zone suffix from UTC as an interval; ``Z`` is none."""
+    suffix = F.regexp_extract(c, ZONE_SUFFIX_PATTERN, 1)
+    minutes = F.coalesce(F.substring(suffix, 2, 2).try_cast("int") * 60
+                         + F.substring(suffix, 5, 2).try_cast("int"), F.lit(0))
+    return F.make_dt_interval(mins=F.when(suffix.startswith("-"), -minutes).otherwise(minutes))
+
+
 def dated_timestamp(c) -> Column:
     """Report time of a dated record (zone suffix dropped), else null."""
     c = _col(c)
-    return F.when(c.rlike(DATED_PATTERN), _ntz(c))
+    return F.when(c.rlike(DATED_PATTERN), _ntz(_clock_text(c)))
 
 
 def month_start(ts) -> Column:
@@ -49,13 +60,11 @@ def month_start(ts) -> Column:
     return F.trunc(F.to_date(_col(ts)), "month")
 
 
-def floor_days(micros: Column) -> Column:
-    """Whole days of an elapsed time in microseconds, floored."""
-    return F.floor(micros / F.lit(MICROS_PER_DAY)).cast("bigint")
-
-
-def _micros_between_ntz(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", start, end)
+def elapsed_days(start: Column, end: Column) -> Column:
+    """Whole days between two timestamps without zone, floored; independent of the
+    session's time zone."""
+    whole = F.extract(F.lit("DAY"), end - start)
+    return (whole - F.when(start + F.make_dt_interval(whole) > end, 1).otherwise(0)).cast("bigint")
 
 
 def iso_elapsed_days(start, end) -> Column:
@@ -65,13 +74,11 @@ def iso_elapsed_days(start, end) -> Column:
     both_iso = start.rlike(ISO_PATTERN) & end.rlike(ISO_PATTERN)
     start_zoned = start.rlike(ZONE_SUFFIX_PATTERN)
     end_zoned = end.rlike(ZONE_SUFFIX_PATTERN)
-    zoned_micros = (F.unix_micros(end.try_cast("timestamp"))
-                    - F.unix_micros(start.try_cast("timestamp")))
-    plain_micros = _micros_between_ntz(_ntz(start), _ntz(end))
-    micros = (F.when(~both_iso, F.lit(None))
-              .when(start_zoned & end_zoned, zoned_micros)
-              .when(~start_zoned & ~end_zoned, plain_micros))
-    return floor_days(micros)
+    start_clock, end_clock = _ntz(_clock_text(start)), _ntz(_clock_text(end))
+    return (F.when(~both_iso, F.lit(None))
+            .when(start_zoned & end_zoned,
+                  elapsed_days(start_clock - _zone_offset(start), end_clock - _zone_offset(end)))
+            .when(~start_zoned & ~end_zoned, elapsed_days(start_clock, end_clock)))
 
 
 def lenient_elapsed_days(start, end) -> Column:
@@ -113,5 +120,13 @@ def strict_ticket_days(opened, closed, ticket_id) -> Column:
     the job with an error naming the ticket."""
     opened, closed = _col(opened), _col(closed)
     bad = _unparsable_ticket_date(opened) | _unparsable_ticket_date(closed)
-    days = floor_days(_micros_between_ntz(_ntz(opened), _ntz(closed)))
+    days = elapsed_days(_ntz(opened), _ntz(closed))
     return F.when(bad, _ticket_date_error(ticket_id, opened, closed).cast("bigint")).otherwise(days)
+
+
+def with_valid_ticket_dates(keep: Column, opened, closed, ticket_id) -> Column:
+    """Filter condition that keeps what ``keep`` says, but fails the job on a malformed
+    date of any row, also of one that it would leave out."""
+    opened, closed = _col(opened), _col(closed)
+    bad = _unparsable_ticket_date(opened) | _unparsable_ticket_date(closed)
+    return F.when(bad, _ticket_date_error(ticket_id, opened, closed).cast("boolean")).otherwise(keep)

@@ -44,7 +44,9 @@ def numeric_id(c) -> Column:
     '17.0' gives 17, '1.7' gives 1, '-3.9' gives -3; 'x', '12a' and '1,024' give
     null.  Decimal arithmetic keeps 64-bit ids exact where a double would not.
     """
-    return _col(c).try_cast("decimal(38,10)").try_cast("bigint")
+    # The fraction is cut off as text, as a cast would round a long one.
+    whole = F.regexp_replace(_col(c), r"^(\s*[+-]?[0-9]+)\.[0-9]*(\s*)\z", "$1$2")
+    return whole.try_cast("decimal(38,10)").try_cast("bigint")
 
 
 def is_plain_decimal(c) -> Column:

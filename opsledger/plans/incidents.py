@@ -169,6 +169,36 @@ def open_by_severity_of(incidents: DataFrame) -> DataFrame:
 
 # ---- jobs over the stored incident table -----------------------------------
 
+def sla_by_type(incidents: DataFrame, sla_days: int = 7) -> DataFrame:
+    """Per type, how many incidents were resolved within ``sla_days``, of those with a known duration."""
+    if not 1 <= int(sla_days) <= 90:
+        raise ValueError("sla_days must be between 1 and 90")
+    days = iso_elapsed_days("reported_date", "resolved_date")
+    return (incidents.where(F.col("type").isNotNull()).select("type", days.alias("days")).groupBy("type")
+            .agg(F.count(F.lit(1)).alias("incidents"), *metrics.sla_counts(F.col("days"), int(sla_days))))
+
+
+def rising_types(incidents: DataFrame) -> DataFrame:
+    """Types with more incidents in the three months up to the latest report than in the three before."""
+    days = dated(incidents).select("type", F.to_date("reported_ts").alias("day"))
+    latest = days.select(F.max("day")).scalar()
+    recent = F.col("day") > F.add_months(latest, -3)
+    counts = (days.where(F.col("type").isNotNull() & (F.col("day") > F.add_months(latest, -6))).groupBy("type")
+              .agg(F.count_if(~recent).alias("previous_count"), F.count_if(recent).alias("recent_count")))
+    return (counts.withColumn("increase", F.col("recent_count") - F.col("previous_count"))
+            .where(F.col("increase") > 0))
+
+
+def incident_sla_by_type(spark: SparkSession, root: str, sla_days: int = 7) -> DataFrame:
+    """Share of incidents per type resolved within a number of days."""
+    return sla_by_type(_store(spark, root), sla_days)
+
+
+def rising_incident_types(spark: SparkSession, root: str) -> DataFrame:
+    """Incident types that increased in the last three months, to show where to look first."""
+    return rising_types(_store(spark, root))
+
+
 def incidents_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Dated incidents per calendar month."""
     return monthly_counts(_store(spark, root))

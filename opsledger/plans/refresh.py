@@ -45,12 +45,13 @@ def refresh(spark: SparkSession, root: str, domain: str, policy,
         outcome = policy(store, lines)
         if outcome.side is not None:
             write_side_output(outcome.side, f"{run}/rejected_lines")
-        folder = VersionedTable(spark, f"{run}/tables/{store_name}", schema).write(
-            outcome.table, tag=day.strftime("%Y%m%d"))
+        if outcome.applied:
+            folder = VersionedTable(spark, f"{run}/tables/{store_name}", schema).write(
+                outcome.table, tag=day.strftime("%Y%m%d"))
+            table = spark.read.schema(schema).parquet(folder)
         outcome.release()
         if outcome.applied or mark_on_failure:
             sync.record_marks(spark, root, run, domain, day)
-        table = spark.read.schema(schema).parquet(folder)
     written = {}
     for name, figure in figures.items():
         written[name] = write_side_output(figure(table), f"{run}/figures/{name}")

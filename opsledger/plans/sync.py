@@ -248,24 +248,29 @@ def run_sync(spark: SparkSession, root: str, domain: str, policy, export_date=No
              job: str | None = None, always_mark: bool = False) -> tuple[DataFrame, SyncOutcome, str]:
     """Apply ``policy(store, snapshot_lines)`` to snapshot ``export_date`` (latest
     by default), write the new table version, side outputs and sync marks into
-    a fresh run folder, and return (table read back, outcome, run folder)."""
+    a fresh run folder, and return (table, outcome, run folder).  A sync that fails,
+    or finds no export, writes no version and returns the table as it was."""
     feed_name, store_name, schema = DOMAINS[domain]
     feed = read_table(spark, root, feed_name)
     store = read_table(spark, root, store_name)
     day = resolve_export_date(feed, export_date)
-    lines = feeds.snapshot(feed, day)
     run = new_run_folder(spark, job or f"{domain}_sync")
-    outcome = policy(store, lines)
+    if day is None:
+        return store, SyncOutcome(store, False, "no export has landed"), run
+    outcome = policy(store, feeds.snapshot(feed, day))
     if outcome.side is not None:
         write_side_output(outcome.side, f"{run}/rejected_lines")
-    table = VersionedTable(spark, f"{run}/tables/{store_name}", schema)
-    folder = table.write(outcome.table, tag=day.strftime("%Y%m%d"))
+    result = store
+    if outcome.applied:
+        folder = VersionedTable(spark, f"{run}/tables/{store_name}", schema).write(
+            outcome.table, tag=day.strftime("%Y%m%d"))
+        result = spark.read.schema(schema).parquet(folder)
     outcome.release()
     if outcome.applied or always_mark:
         record_marks(spark, root, run, domain, day)
     if outcome.reason:
         fs.write_text(spark, f"{run}/outcome.txt", outcome.reason)
-    return spark.read.schema(schema).parquet(folder), outcome, run
+    return result, outcome, run
 
 
 def incident_snapshot_sync(spark: SparkSession, root: str, export_date=None) -> DataFrame:
@@ -369,13 +374,31 @@ def incident_snapshot_profile(spark: SparkSession, root: str) -> DataFrame:
         F.sum("_undated").cast("bigint").alias("undated"))
 
 
+def dataset_snapshot_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed catalogue file: how many lines break each rule of the mirror sync."""
+    flag = lambda cond: F.max(F.when(cond, 1).otherwise(0))
+    malformed_id = F.col("raw_id").isNotNull() & F.col("num_id").isNull()
+    malformed_size = F.col("size_mb").isNotNull() & ~is_plain_decimal("size_mb")
+    missing_rows = F.col("rows").isNull()
+    malformed_rows = ~missing_rows & (~is_plain_whole("rows") | F.col("rows").try_cast("bigint").isNull())
+    rules = {"malformed_ids": malformed_id, "malformed_sizes": malformed_size,
+             "missing_rows": missing_rows, "malformed_rows": malformed_rows,
+             "rejected_lines": malformed_id | malformed_size | missing_rows | malformed_rows}
+    per_line = feeds.dataset_lines(read_table(spark, root, "dataset_feed")).groupBy(*LINE_KEY).agg(
+        *[flag(broken).alias(name) for name, broken in rules.items()])
+    return per_line.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"), *[F.sum(name).cast("bigint").alias(name) for name in rules])
+
+
 def snapshot_distinct_ids_approx(spark: SparkSession, root: str) -> DataFrame:
     """Per export date: exact distinct lines and an estimate of distinct ids
     (HyperLogLog++ at 0.5% relative standard deviation)."""
     feed = read_table(spark, root, "incident_feed")
     lines = feeds.incident_lines(feed).withColumn("export_date", feeds.export_date("file_name"))
-    return lines.groupBy("export_date").agg(
-        F.count_distinct("file_name", "line_no").alias("lines"),
+    # One row per line first: a sketch beside an exact distinct count would be kept for every line.
+    once = lines.groupBy("export_date", *LINE_KEY).agg(F.max("num_id").alias("num_id"))
+    return once.groupBy("export_date").agg(
+        F.count(F.lit(1)).alias("lines"),
         F.approx_count_distinct("num_id", 0.005).alias("distinct_ids"))
 
 

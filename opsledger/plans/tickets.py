@@ -9,11 +9,11 @@ lenient rule (ISO 8601, then a date-only retry; null when not computable).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import (lenient_elapsed_days, month_start, strict_ticket_days,
-                               strict_ticket_timestamp)
+                               strict_ticket_timestamp, with_valid_ticket_dates)
 from ..operators import metrics
 from ..sources.tables import read_table
 from .incidents import ISO_DAYS_SQL_TEMPLATE, _ISO_SQL_PATTERN
@@ -33,13 +33,18 @@ def with_days(tickets: DataFrame) -> DataFrame:
                               strict_ticket_days("opened_date", "closed_date", "id"))
 
 
+def _having(tickets: DataFrame, column: str) -> DataFrame:
+    """Tickets with a value in ``column``; a malformed date fails the job on any ticket."""
+    return tickets.where(with_valid_ticket_dates(F.col(column).isNotNull(), "opened_date", "closed_date", "id"))
+
+
 def known_resolution(tickets: DataFrame) -> DataFrame:
     return (with_days(tickets).where(F.col("resolution_days").isNotNull())
             .select("id", "status", "resolution_days"))
 
 
 def avg_by_status(tickets: DataFrame) -> DataFrame:
-    return (with_days(tickets).where(F.col("status").isNotNull()).groupBy("status")
+    return (with_days(_having(tickets, "status")).groupBy("status")
             .agg(F.avg("resolution_days").alias("avg_resolution_days")))
 
 
@@ -99,7 +104,7 @@ def date_anomalies(tickets: DataFrame) -> DataFrame:
 
 def staff_scorecard(tickets: DataFrame, sla_days: int = SLA_DAYS) -> DataFrame:
     days = F.col("resolution_days")
-    return (with_days(tickets).where(F.col("staff").isNotNull()).groupBy("staff").agg(
+    return (with_days(_having(tickets, "staff")).groupBy("staff").agg(
         F.count(F.lit(1)).alias("tickets"),
         F.count(days).alias("known_durations"),
         F.avg(days).alias("avg_resolution_days"),
@@ -111,7 +116,7 @@ def staff_scorecard(tickets: DataFrame, sla_days: int = SLA_DAYS) -> DataFrame:
 def category_summary(tickets: DataFrame, sla_days: int = SLA_DAYS) -> DataFrame:
     days = F.col("resolution_days")
     known = F.count(days)
-    return (with_days(tickets).where(F.col("category").isNotNull()).groupBy("category").agg(
+    return (with_days(_having(tickets, "category")).groupBy("category").agg(
         F.count(F.lit(1)).alias("tickets"),
         known.alias("known_durations"),
         F.avg(days).alias("avg_resolution_days"),
@@ -121,15 +126,41 @@ def category_summary(tickets: DataFrame, sla_days: int = SLA_DAYS) -> DataFrame:
 
 def monthly_sla(tickets: DataFrame, sla_days: int = SLA_DAYS) -> DataFrame:
     days = F.col("resolution_days")
-    rows = with_days(tickets).withColumn(
-        "_opened", strict_ticket_timestamp("opened_date", "id")).where(F.col("_opened").isNotNull())
+    rows = with_days(_having(tickets, "opened_date")).withColumn(
+        "_opened", strict_ticket_timestamp("opened_date", "id"))
     return (rows.groupBy(month_start("_opened").alias("month")).agg(
         F.count(F.lit(1)).alias("tickets"),
         *metrics.sla_counts(days, sla_days)))
 
 
+def backlog_by_month(tickets: DataFrame) -> DataFrame:
+    """Tickets still open at the end of each month, from the first opening on.
+
+    Openings and closings are summed per month and then accumulated; a ticket closed
+    in the month of its opening or before it is never in the backlog."""
+    dates = _having(tickets, "opened_date").select(
+        month_start(strict_ticket_timestamp("opened_date", "id")).alias("opened"),
+        month_start(strict_ticket_timestamp("closed_date", "id")).alias("closed"))
+    changes = (dates.select(F.explode(F.array(
+        F.struct(F.col("opened").alias("month"), F.lit(1).alias("change")),
+        F.struct(F.when(F.col("closed").isNotNull(), F.greatest("opened", "closed")).alias("month"),
+                 F.lit(-1).alias("change")))).alias("event"))
+        .select("event.*").where(F.col("month").isNotNull())
+        .groupBy("month").agg(F.sum("change").alias("change")))
+    months = (changes.agg(F.min("month").alias("first"), F.max("month").alias("last"))
+              .where(F.col("first").isNotNull())
+              .select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month")))
+    so_far = F.sum(F.coalesce("change", F.lit(0))).over(Window.orderBy("month"))
+    return months.join(changes, "month", "left").select("month", so_far.cast("bigint").alias("open_tickets"))
+
+
 # ---- jobs over the stored ticket table --------------------------------------
 
+def ticket_backlog_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Tickets still open at each month end, from opening and closing dates."""
+    return backlog_by_month(_store(spark, root))
+
+
 def tickets_with_known_resolution(spark: SparkSession, root: str) -> DataFrame:
     """Tickets whose resolution time is known, whatever their status."""
     return known_resolution(_store(spark, root))

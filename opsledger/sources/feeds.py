@@ -52,6 +52,8 @@ def snapshot(feed: DataFrame, day) -> DataFrame:
     scan; the exact date comparison then runs on what passes.
     """
     day = as_date(day)
+    if day is None:  # nothing has landed
+        return feed.where(F.lit(False))
     stamp = day.strftime("%Y%m%d")
     return feed.where(F.col("file_name").contains(f"_{stamp}_")
                       & (export_date("file_name") == F.lit(day)))

@@ -2,11 +2,10 @@
 order, as the feed streams in.
 
 The feed is read with Structured Streaming under a declared all-text schema.
-Every micro-batch (``foreachBatch``) first stages its lines in the job's state
-folder, then applies every *sealed* snapshot not yet applied, oldest first.
-A snapshot is sealed once lines of a later export date have arrived, or when
-the input is drained (:meth:`SnapshotStream.drain`, called after an
-``availableNow`` run); the newest export is applied at that point.
+Every micro-batch (``foreachBatch``) only stages its lines in the job's state
+folder: an export's files can be spread over several batches, in any order.  Once
+all that has landed is read (:meth:`SnapshotStream.drain`, called after an
+``availableNow`` run), the exports not yet applied are applied, oldest first.
 
 Durable progress is the table itself: each applied snapshot is written as a new
 table version tagged with its export date, and a snapshot counts as applied
@@ -14,8 +13,9 @@ exactly when its version is committed (``_SUCCESS``).  After a crash or stop,
 the stream's checkpoint resumes the input where it stopped, staged lines are
 still there, and the versions say which snapshots are done; so a restart never
 skips or re-applies a snapshot.  Staging is keyed by (file_name, line_no), so a
-retried batch or a re-fed line is harmless, and lines of a snapshot that is
-already applied are ignored, so id-less lines are never inserted twice.
+retried batch or a re-fed line is harmless.  Lines that arrive for a snapshot that is
+already applied are kept in ``late/`` and not applied, so id-less lines are never
+inserted twice.
 """
 
 from __future__ import annotations
@@ -82,16 +82,20 @@ class SnapshotStream:
     # -- the batch function -------------------------------------------------
     def stage(self, batch: DataFrame, batch_id: int) -> None:
         # A retried batch lands in a new folder; duplicates are dropped by line key.
-        folder = f"{self.state}/staging/batch={batch_id:09d}-{uuid.uuid4().hex[:8]}"
-        batch.select(*self.feed_schema.fieldNames()).write.mode("errorifexists").parquet(folder)
-
-    def pending_dates(self, sealed_only: bool) -> list[dt.date]:
+        name = f"batch={batch_id:09d}-{uuid.uuid4().hex[:8]}"
+        lines = batch.select(*self.feed_schema.fieldNames())
+        done = self.applied_dates()
+        if done:
+            late = F.coalesce(feeds.export_date("file_name") <= F.lit(max(done)), F.lit(False))
+            lines.where(late).write.mode("errorifexists").parquet(f"{self.state}/late/{name}")
+            lines = lines.where(~late)
+        lines.write.mode("errorifexists").parquet(f"{self.state}/staging/{name}")
+
+    def pending_dates(self) -> list[dt.date]:
         done = set(self.applied_dates())
         last_done = max(done) if done else None
         dates = [r[0] for r in self.staged().select(feeds.export_date("file_name").alias("d"))
                  .where(F.col("d").isNotNull()).distinct().orderBy("d").collect()]
-        if sealed_only and dates:
-            dates = dates[:-1]
         return [d for d in dates if d not in done and (last_done is None or d > last_done)]
 
     def apply(self, day: dt.date) -> None:
@@ -107,21 +111,16 @@ class SnapshotStream:
         self.table.write(outcome.table, tag=stamp)
         outcome.release()
 
-    def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.stage(batch, batch_id)
-        for day in self.pending_dates(sealed_only=True):
-            self.apply(day)
-
     def drain(self) -> None:
         """Apply every staged snapshot not yet applied (the input is complete)."""
-        for day in self.pending_dates(sealed_only=False):
+        for day in self.pending_dates():
             self.apply(day)
 
     # -- running ----------------------------------------------------------
     def run_available(self, source: DataFrame) -> None:
         """Consume everything available now, then drain."""
         query = (source.writeStream
-                 .foreachBatch(self.on_batch)
+                 .foreachBatch(self.stage)
                  .option("checkpointLocation", f"{self.state}/checkpoint")
                  .trigger(availableNow=True)
                  .start())
@@ -133,6 +132,8 @@ class SnapshotStream:
 
     def outcomes(self) -> DataFrame:
         folder = f"{self.state}/outcomes"
+        if not fs.list_names(self.spark, folder):
+            return self.spark.createDataFrame([], schemas.SNAPSHOT_OUTCOME)
         rows = self.spark.read.schema(schemas.SNAPSHOT_OUTCOME).parquet(folder)
         # A snapshot retried after a crash may have two records; both say the same.
         return rows.groupBy("export_date").agg(F.first("applied").alias("applied"),
@@ -146,7 +147,8 @@ class SnapshotStream:
                 day = feeds.as_date(tag)
                 parts.append(figure(self.table.read(folder)).select(F.lit(day).alias("export_date"), "*"))
         if not parts:
-            return None
+            none = figure(self.base.where(F.lit(False)))
+            return none.select(F.lit(None).cast("date").alias("export_date"), "*").where(F.lit(False))
         out = parts[0]
         for part in parts[1:]:
             out = out.unionByName(part)
