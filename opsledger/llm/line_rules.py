@@ -1,9 +1,9 @@
 """Quality rules for documents: text statistics, and lines that a host repeats on its pages.
 
-A line that stands in many documents of one host, nearly each time after another
-line, is boilerplate: it is removed, and documents left with little are rejected.  A
-line that often follows the same one belongs to copies of a text; those are left to
-near-duplicate removal.
+A line that stands in many documents of one host, nearly each time with another line in
+the middle of the document, is boilerplate: it is removed, and documents left with little
+are rejected.  A line that often comes with the same middle belongs to copies of a text;
+those are left to near-duplicate removal.
 """
 
 from __future__ import annotations
@@ -47,12 +47,13 @@ def line_hash(line: str) -> int:
 
 def _lines(text: str) -> tuple[int, list[dict]]:
     """Lines that equal an earlier one, and the distinct normalised lines, each with the
-    line before it, or after it if it is the first."""
+    line in the middle of the text, or beside it if that is the line itself."""
     raw = [line for line in text.split("\n") if _WORD.search(line)]
     hashes = [0, *map(line_hash, raw), 0]
+    middle = hashes[len(hashes) // 2]
     found: dict[int, dict] = {}
     for i, line in enumerate(raw, 1):
-        context = hashes[i - 1] or hashes[i + 1]
+        context = middle if middle != hashes[i] else hashes[i - 1] or hashes[i + 1]
         entry = found.setdefault(hashes[i], {"line": hashes[i], "context": context, "n": 0})
         entry["n"] += len(line.encode().split())
     return len(raw) - len(set(raw)), list(found.values())
@@ -90,7 +91,7 @@ def _profile(texts: pa.Array) -> pa.Array:
 def frequent_lines(lines: DataFrame, max_documents: int = MAX_DOCUMENTS,
                    min_variety: float = MIN_VARIETY) -> DataFrame:
     """``host`` and ``line`` of lines in more than ``max_documents`` documents of a host,
-    with at least ``min_variety`` different preceding lines for each of these documents."""
+    with at least ``min_variety`` different middles for each of these documents."""
     by_context = lines.groupBy("host", "line", "context").agg(F.count(F.lit(1)).alias("documents"))
     return (by_context.groupBy("host", "line")
             .agg(F.sum("documents").alias("documents"), F.count(F.lit(1)).alias("contexts"))
