@@ -48,15 +48,16 @@ def as_date(value) -> dt.date | None:
 def snapshot(feed: DataFrame, day) -> DataFrame:
     """Lines of the snapshot exported on ``day`` (re-landed copies still present).
 
-    The name test is a plain substring filter, which Spark hands to the parquet
-    scan; the exact date comparison then runs on what passes.
+    A first look at the file names alone finds their range, by which the scan then
+    skips the parts of the feed that hold other exports.
     """
     day = as_date(day)
     if day is None:  # nothing has landed
         return feed.where(F.lit(False))
-    stamp = day.strftime("%Y%m%d")
-    return feed.where(F.col("file_name").contains(f"_{stamp}_")
-                      & (export_date("file_name") == F.lit(day)))
+    lines = feed.where(F.col("file_name").contains(f"_{day:%Y%m%d}_")
+                       & (export_date("file_name") == F.lit(day)))
+    first, last = lines.agg(F.min("file_name"), F.max("file_name")).first()
+    return lines.where(F.col("file_name").between(F.lit(first), F.lit(last)))
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
