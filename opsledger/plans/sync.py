@@ -346,8 +346,8 @@ def incident_snapshot_profile(spark: SparkSession, root: str) -> DataFrame:
 
     Copies of a line are identical, so every per-line flag is computed on the
     raw rows as a number and the copies collapse with ``max`` in a hash
-    aggregate (fixed-width buffers, combined map-side); only the line count and
-    the first line of each id need further grouping.
+    aggregate (fixed-width buffers, combined map-side).  Grouping by id next
+    tells how many lines repeat one.
     """
     from ..functions.dates import dated_timestamp
     feed = read_table(spark, root, "incident_feed")
@@ -361,17 +361,17 @@ def incident_snapshot_profile(spark: SparkSession, root: str) -> DataFrame:
         F.max(flag(F.col("category").isNull() | F.col("severity").isNull()
                    | F.col("status").isNull())).alias("_null_label"),
         F.max(flag(dated_timestamp("reported_date").isNull())).alias("_undated"))
-    first_of_id = (per_line.where(F.col("num_id").isNotNull())
-                   .groupBy("file_name", "num_id").agg(F.min("line_no").alias("_first_line")))
-    judged = per_line.join(first_of_id, ["file_name", "num_id"], "left")
-    return judged.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.col("_copies") - 1).cast("bigint").alias("relanded_lines"),
-        F.sum("_no_id").cast("bigint").alias("without_id"),
-        F.sum("_bad_id").cast("bigint").alias("malformed_ids"),
-        F.count(F.when(F.col("line_no") > F.col("_first_line"), 1)).alias("repeated_ids"),
-        F.sum("_null_label").cast("bigint").alias("null_labels"),
-        F.sum("_undated").cast("bigint").alias("undated"))
+    per_id = per_line.groupBy("file_name", "num_id").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        *[F.sum(c).alias(c) for c in ("_copies", "_no_id", "_bad_id", "_null_label", "_undated")])
+    return per_id.groupBy("file_name").agg(
+        F.sum("_lines").alias("lines"),
+        F.sum(F.col("_copies") - F.col("_lines")).alias("relanded_lines"),
+        F.sum("_no_id").alias("without_id"),
+        F.sum("_bad_id").alias("malformed_ids"),
+        F.sum(F.when(F.col("num_id").isNotNull(), F.col("_lines") - 1).otherwise(0)).alias("repeated_ids"),
+        F.sum("_null_label").alias("null_labels"),
+        F.sum("_undated").alias("undated"))
 
 
 def dataset_snapshot_profile(spark: SparkSession, root: str) -> DataFrame:
