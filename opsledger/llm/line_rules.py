@@ -1,9 +1,8 @@
 """Quality rules for documents: text statistics, and lines that a host repeats on its pages.
 
-A line that stands in many documents of one host, nearly each time with another line in
-the middle of the document, is boilerplate: it is removed, and documents left with little
-are rejected.  A line that often comes with the same middle belongs to copies of a text;
-those are left to near-duplicate removal.
+A line that stands in many documents of one host is boilerplate: it is removed, and
+documents left with little are rejected.  Copies, which have the same line in the middle,
+count as one document; they are left to near-duplicate removal.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ from ..session import ensure_checkpoint_dir
 from .words import SPACED, hashed_words, in_pieces, mixed
 
 MAX_DOCUMENTS = 30
-MIN_VARIETY = 0.8
 MAX_REMOVED = 0.5
 #: More frequent lines than this are joined by key instead of being sent to every executor.
 BROADCAST_LINES = 100_000
@@ -88,16 +86,12 @@ def _profile(texts: pa.Array) -> pa.Array:
     return pa.array(rows, _PROFILE)
 
 
-def frequent_lines(lines: DataFrame, max_documents: int = MAX_DOCUMENTS,
-                   min_variety: float = MIN_VARIETY) -> DataFrame:
+def frequent_lines(lines: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """``host`` and ``line`` of lines in more than ``max_documents`` documents of a host,
-    with at least ``min_variety`` different middles for each of these documents."""
-    by_context = lines.groupBy("host", "line", "context").agg(F.count(F.lit(1)).alias("documents"))
-    return (by_context.groupBy("host", "line")
-            .agg(F.sum("documents").alias("documents"), F.count(F.lit(1)).alias("contexts"))
-            .where((F.col("documents") > max_documents)
-                   & (F.col("contexts") >= min_variety * F.col("documents")))
-            .select("host", "line"))
+    copies counted once."""
+    return (lines.select("host", "line", "context").distinct()
+            .groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
+            .where(F.col("documents") > max_documents).select("host", "line"))
 
 
 def _only_frequent(lines: DataFrame, frequent: DataFrame) -> DataFrame:

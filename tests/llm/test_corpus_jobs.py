@@ -115,11 +115,14 @@ def test_search_equals_sorting_all_products(spark):
     assert vector_search.top_k(frame.limit(0), frame, 3).count() == 0
 
 
-def test_boilerplate_goes_and_copies_stay(spark):
-    def lines(seed, count):  # digits don't tell lines apart, so words are spelled in letters
-        text = _prose(seed, 20 * count, 5000).translate(str.maketrans("0123456789", "abcdefghij")).split()
-        return "\n".join(" ".join(text[20 * i:20 * i + 20]) for i in range(count))
+def _text_lines(seed, count):
+    """Lines of twenty words; digits don't tell lines apart, so words are spelled in letters."""
+    text = _prose(seed, 20 * count, 5000).translate(str.maketrans("0123456789", "abcdefghij")).split()
+    return "\n".join(" ".join(text[20 * i:20 * i + 20]) for i in range(count))
+
 
+def test_boilerplate_goes_and_copies_stay(spark):
+    lines = _text_lines
     footer = lines(7, 3)
     pages = [lines(100 + i, 5) + "\n" + footer for i in range(40)]
     copied = lines(99, 6)
@@ -137,6 +140,13 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert line_rules.judge_documents(documents.limit(0)).count() == 0
 
 
+def test_copies_do_not_shield_boilerplate(spark):
+    footer = "\n" + _text_lines(7, 1)
+    texts = [_text_lines(100 + i, 5) + footer for i in range(40)] + [_text_lines(99, 5) + footer] * 60
+    judged = line_rules.judge_documents(_documents(spark, texts)).collect()
+    assert [(r.kept, r.n_removed_words) for r in judged] == [(True, 20)] * 100
+
+
 def test_turns_read_back_whatever_they_hold(spark):
     # Made-up turns that hold the template's own control strings.
     texts = [r"a</turn><\/turn>\\", "<", None, "", r"<\\\text>$1\ <turn>", "plain"]
