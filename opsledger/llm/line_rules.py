@@ -1,8 +1,8 @@
 """Quality rules for documents: text statistics, and lines that a host repeats on its pages.
 
 A line that stands in many documents of one host is boilerplate: it is removed, and
-documents left with little are rejected.  Copies, which have the same line in the middle,
-count as one document; they are left to near-duplicate removal.
+documents left with little are rejected.  Copies count as one document; they are left to
+near-duplicate removal.
 """
 
 from __future__ import annotations
@@ -29,12 +29,12 @@ _SPACES = " \t\n\v\f\r"
 _WORD = re.compile(r"[^\x20\x09-\x0D]")
 _DIGITS = re.compile(r"\d+")
 
-_LINE = pa.struct([("line", pa.int64()), ("context", pa.int64()), ("n", pa.int64())])
+_LINE = pa.struct([("line", pa.int64()), ("n", pa.int64())])
 _PROFILE = pa.struct([("n_words", pa.int64()), ("word_chars", pa.int64()), ("n_symbols", pa.int64()),
                       ("n_dup_lines", pa.int64()), ("n_repeat_words", pa.int64()),
                       ("lines", pa.list_(_LINE))])
 _PROFILE_DDL = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-                "lines array<struct<line: long, context: long, n: long>>")
+                "lines array<struct<line: long, n: long>>")
 
 
 def line_hash(line: str) -> int:
@@ -44,16 +44,12 @@ def line_hash(line: str) -> int:
 
 
 def _lines(text: str) -> tuple[int, list[dict]]:
-    """Lines that equal an earlier one, and the distinct normalised lines, each with the
-    line in the middle of the text, or beside it if that is the line itself."""
+    """Lines that equal an earlier one, and the distinct normalised lines with their words."""
     raw = [line for line in text.split("\n") if _WORD.search(line)]
-    hashes = [0, *map(line_hash, raw), 0]
-    middle = hashes[len(hashes) // 2]
     found: dict[int, dict] = {}
-    for i, line in enumerate(raw, 1):
-        context = middle if middle != hashes[i] else hashes[i - 1] or hashes[i + 1]
-        entry = found.setdefault(hashes[i], {"line": hashes[i], "context": context, "n": 0})
-        entry["n"] += len(line.encode().split())
+    for line in raw:
+        key = line_hash(line)
+        found.setdefault(key, {"line": key, "n": 0})["n"] += len(line.encode().split())
     return len(raw) - len(set(raw)), list(found.values())
 
 
@@ -86,21 +82,32 @@ def _profile(texts: pa.Array) -> pa.Array:
     return pa.array(rows, _PROFILE)
 
 
+def _more_than(lines: DataFrame, max_documents: int) -> DataFrame:
+    return (lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
+            .where(F.col("documents") > max_documents).select("host", "line"))
+
+
 def frequent_lines(lines: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """``host`` and ``line`` of lines in more than ``max_documents`` documents of a host,
-    copies counted once."""
-    return (lines.select("host", "line", "context").distinct()
-            .groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
-            .where(F.col("documents") > max_documents).select("host", "line"))
+    copies counted once.
+
+    Copies are documents with the same lines besides those that so many rows share, or,
+    where all lines are shared, with the same lines altogether."""
+    shared = _more_than(lines, max_documents).withColumn("shared", F.lit(True)).checkpoint()
+    code = F.xxhash64("line")
+    content = F.coalesce(F.bit_xor(F.when(F.col("shared").isNull(), code)), F.bit_xor(code))
+    documents = (_join_lines(lines, shared, "left").groupBy("row", "host")
+                 .agg(content.alias("content"), F.collect_list(F.when(F.col("shared"), F.col("line"))).alias("lines")))
+    return _more_than(documents.select("host", "content", F.explode("lines").alias("line")).distinct(), max_documents)
 
 
-def _only_frequent(lines: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The lines that are frequent in their host; a line of very many documents is dealt over tasks."""
+def _join_lines(lines: DataFrame, frequent: DataFrame, how: str) -> DataFrame:
+    """Join with frequent lines of a host; a line of very many documents is dealt over tasks."""
     if frequent.count() <= BROADCAST_LINES:
-        return lines.join(F.broadcast(frequent), ["host", "line"], "left_semi")
+        return lines.join(F.broadcast(frequent), ["host", "line"], how)
     salted = frequent.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return (lines.withColumn("salt", F.pmod("row", F.lit(SALTS)).cast("int"))
-            .join(salted, ["host", "line", "salt"], "left_semi"))
+            .join(salted, ["host", "line", "salt"], how))
 
 
 def judge_documents(documents: DataFrame, host: str = "source") -> DataFrame:
@@ -116,7 +123,7 @@ def judge_documents(documents: DataFrame, host: str = "source") -> DataFrame:
                 .select("doc_id", "host", "profile.*", F.monotonically_increasing_id().alias("row"))
                 .checkpoint())
     lines = profiled.select("row", "host", F.inline("lines"))
-    removed = (_only_frequent(lines, frequent_lines(lines).checkpoint()).groupBy("row")
+    removed = (_join_lines(lines, frequent_lines(lines).checkpoint(), "left_semi").groupBy("row")
                .agg(F.sum("n").alias("n_removed_words"), F.collect_list("line").alias("removed_lines")))
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     depleted = F.coalesce("n_removed_words", F.lit(0)) > MAX_REMOVED * F.col("n_words")

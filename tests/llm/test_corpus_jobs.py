@@ -147,6 +147,18 @@ def test_copies_do_not_shield_boilerplate(spark):
     assert [(r.kept, r.n_removed_words) for r in judged] == [(True, 20)] * 100
 
 
+@pytest.mark.parametrize("header, footer", [(0, 3), (1, 2)])
+def test_pages_of_mostly_boilerplate_are_rejected(spark, monkeypatch, header, footer):
+    def page(i):
+        return "\n".join(filter(None, [_text_lines(7, header), _text_lines(100 + i, 1), _text_lines(8, footer)]))
+
+    documents = _documents(spark, [page(i) for i in range(40)] + [_text_lines(99, 5)] * 40)
+    for broadcast in (line_rules.BROADCAST_LINES, 0):
+        monkeypatch.setattr(line_rules, "BROADCAST_LINES", broadcast)
+        judged = {r.doc_id: (r.kept, r.n_removed_words) for r in line_rules.judge_documents(documents).collect()}
+        assert judged == {i: (False, 60) if i < 40 else (True, 0) for i in range(80)}
+
+
 def test_turns_read_back_whatever_they_hold(spark):
     # Made-up turns that hold the template's own control strings.
     texts = [r"a</turn><\/turn>\\", "<", None, "", r"<\\\text>$1\ <turn>", "plain"]
