@@ -14,6 +14,7 @@ from ..session import ensure_checkpoint_dir
 BROADCAST_SOURCES = 20_000
 SALTS = 32
 _BUCKET_BITS = 12
+_BEFORE_ALL, _AFTER_ALL = -(1 << 63), (1 << 63) - 1
 
 
 def count_words(text: Column) -> Column:
@@ -50,36 +51,74 @@ def _order(seed: int) -> Column:
     return F.xxhash64(F.col("doc_id"), F.lit(seed))
 
 
-def _with_cuts(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
-    """Add to each source ``whole``, the copies that every document gets, ``cut``, the
-    position before which documents get one more, and ``last``, the position of the
-    one later document that best fills what is then left of the target.
+def _one_more(size: Column) -> Column:
+    """Whether a document at ``place`` gets one copy more by ``steps``.
 
-    The cut is found from sums over buckets of positions, then within the one
-    bucket where the target is met: no source is sorted as a whole."""
-    whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    goals = (targets.withColumn("whole", whole)
-             .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size")))
-    placed = sizes.where("size > 0").select("source", "size", _order(seed).alias("place"))
+    ``size`` is only evaluated behind the first document that did not fit."""
+    place = F.col("place")
+    limit = F.get(F.filter("steps", lambda step: (step["after"] < place) & (place < step["until"])), 0)["limit"]
+    return F.when(limit.isNull(), False).when(limit == float("inf"), True).otherwise(size <= limit)
+
+
+def _next_misfits(placed: DataFrame, states: DataFrame) -> DataFrame:
+    """For each source the first document behind ``after``, among those up to ``limit``,
+    that does not fit into ``rest`` any more: its place ``until``, and what is ``left`` there.
+
+    It is found from sums over buckets of positions, then within the one bucket where
+    the rest is used up: no source is sorted as a whole."""
     bucket = F.shiftright("place", 64 - _BUCKET_BITS)
-    by_bucket = placed.groupBy("source", bucket.alias("bucket")).agg(F.sum("size").alias("bucket_size"))
+    ahead = (F.col("place") > F.col("after")) & (F.col("size") <= F.col("limit"))
+    state = ["source", "after", "limit", "rest"]
+    by_bucket = (_join_source(placed, states).where(ahead).groupBy(*state, bucket.alias("bucket"))
+                 .agg(F.sum("size").alias("bucket_size")))
     before = F.sum("bucket_size").over(Window.partitionBy("source").orderBy("bucket")) - F.col("bucket_size")
-    met = (_join_source(by_bucket, goals.select("source", "rest")).withColumn("before", before)
-           .where("before <= rest and before + bucket_size > rest")
-           .select("source", F.col("bucket").alias("met_bucket"), "before", "rest"))
+    met = (by_bucket.withColumn("before", before).where("before <= rest and before + bucket_size > rest")
+           .select(*state, "before", F.col("bucket").alias("met_bucket")).checkpoint())
+    by_place = (_join_source(placed, met).where(ahead & (bucket == F.col("met_bucket")))
+                .groupBy("source", "rest", "before", "place").agg(F.sum("size").alias("size")))
     reached = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("place"))
-    cuts = (_join_source(placed, met).where(bucket == F.col("met_bucket"))
-            .withColumn("reached", reached).where("reached > rest").groupBy("source")
+    return (by_place.withColumn("reached", reached).where("reached > rest").groupBy("source")
             .agg(F.min(F.struct("place", (F.col("rest") - F.col("reached") + F.col("size")).alias("left")))
-                 .alias("crossing"))
-            .select("source", F.col("crossing.place").alias("cut"), "crossing.left").checkpoint())
+                 .alias("misfit"))
+            .select(F.col("source").alias("misfit_source"), F.col("misfit.place").alias("until"), "misfit.left"))
+
+
+def _with_steps(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """Add to each source ``whole``, the copies that every document gets, ``steps``, the
+    stretches of positions where documents up to a limit get one more, and ``last``, the
+    position of the one other document that best fills what is then left of the target.
+
+    Documents are taken in seeded order.  One that does not fit is passed over, and the
+    next stretch goes on with those that do, until less than a usual document is left."""
+    whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
+    goals = (targets.withColumn("whole", whole)
+             .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size")))
+    placed = sizes.where("size > 0").select("source", "size", _order(seed).alias("place"))
+    usual = placed.groupBy("source").agg(F.percentile_approx("size", 0.5).alias("usual"))
+    states = _join_source(usual, goals.select("source", "rest")).select(
+        "source", "usual", F.lit(_BEFORE_ALL).alias("after"), F.lit(float("inf")).alias("limit"), "rest").checkpoint()
+    stretches = states.limit(0).withColumn("until", F.lit(_AFTER_ALL))
+    while not states.isEmpty():
+        misfits = _next_misfits(placed, states.drop("usual"))
+        ended = states.join(misfits, F.col("source").eqNullSafe(F.col("misfit_source")), "left").checkpoint()
+        stretches = stretches.unionByName(
+            ended.withColumn("until", F.coalesce("until", F.lit(_AFTER_ALL))).drop("misfit_source", "left"))
+        states = ended.where("left >= usual").select(
+            "source", "usual", F.col("until").alias("after"), F.col("left").alias("limit"), F.col("left").alias("rest"))
+    steps = (stretches.groupBy(F.col("source").alias("step_source"))
+             .agg(F.collect_list(F.struct("after", "until", "limit")).alias("steps")))
+    stepped = (goals.join(steps, F.col("source").eqNullSafe(F.col("step_source")), "left")
+               .drop("step_source").checkpoint())
+    chosen = _join_source(placed, stepped.select("source", "rest", "steps")).select(
+        "source", "size", "place", "rest", _one_more(F.col("size")).alias("chosen"))
+    left = (chosen.groupBy("source", "rest")
+            .agg(F.sum(F.when(F.col("chosen"), F.col("size")).otherwise(0)).alias("filled"))
+            .select("source", (F.col("rest") - F.col("filled")).alias("left")).checkpoint())
     misses = F.abs(F.col("size") - F.col("left"))
-    last = (_join_source(placed, cuts).where("place >= cut").where(misses < F.col("left"))
-            .groupBy("source").agg(F.min(F.struct(misses, "place")).alias("best"))
-            .select("source", F.col("best.place").alias("last")))
-    named = cuts.join(last, cuts["source"].eqNullSafe(last["source"]), "left").select(
-        cuts["source"].alias("cut_source"), "cut", "last")
-    return goals.join(named, F.col("source").eqNullSafe(F.col("cut_source")), "left").drop("cut_source")
+    last = (_join_source(chosen.where("not chosen"), left).where(misses < F.col("left"))
+            .groupBy(F.col("source").alias("last_source")).agg(F.min(F.struct(misses, "place")).alias("best"))
+            .select("last_source", F.col("best.place").alias("last")))
+    return stepped.join(last, F.col("source").eqNullSafe(F.col("last_source")), "left").drop("last_source")
 
 
 def _join_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
@@ -99,21 +138,23 @@ def plan_mix(documents: DataFrame, weights: DataFrame, epochs: float, max_epochs
     """Sized documents (``doc_id``, ``source``, ``size``), and the plan of every source.
 
     ``weights`` holds ``source`` and ``weight``.  The plan has ``source_size``,
-    ``target``, ``whole``, ``cut`` and ``last``; see :func:`copies`."""
+    ``target``, ``whole``, ``steps`` and ``last``; see :func:`copies`."""
     ensure_checkpoint_dir(documents.sparkSession)
     sizes = documents.select("doc_id", "source", count_words(F.col("text")).alias("size")).checkpoint()
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     weighed = _join_source(sources, weights).checkpoint()
-    return sizes, _with_cuts(sizes, fill_to_weights(weighed, epochs, max_epochs), seed).checkpoint()
+    return sizes, _with_steps(sizes, fill_to_weights(weighed, epochs, max_epochs), seed).checkpoint()
+
 
+def copies(rows: DataFrame, plan: DataFrame, seed: int = 0, size: Column | None = None) -> DataFrame:
+    """Add ``n_copies``, ``source_size`` and ``target`` to rows with ``doc_id`` and ``source``.
 
-def copies(rows: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
-    """Add ``n_copies``, ``source_size`` and ``target`` to rows with ``doc_id`` and ``source``."""
-    place = _order(seed)
-    extra = (F.coalesce(place < F.col("cut"), F.lit(False))
-             | F.coalesce(place == F.col("last"), F.lit(False))).cast("long")
-    return (_join_source(rows, plan.select("source", "source_size", "target", "whole", "cut", "last"))
-            .withColumn("n_copies", F.col("whole") + extra).drop("whole", "cut", "last"))
+    ``size`` gives the words of a row, by default its column of that name."""
+    extra = (_one_more(F.col("size") if size is None else size)
+             | F.coalesce(F.col("place") == F.col("last"), F.lit(False)))
+    return (_join_source(rows.withColumn("place", _order(seed)),
+                         plan.select("source", "source_size", "target", "whole", "steps", "last"))
+            .withColumn("n_copies", F.col("whole") + extra.cast("long")).drop("whole", "steps", "last", "place"))
 
 
 def cyclic_weights(documents: DataFrame, cycle: tuple[int, ...] = (3, 1, 2)) -> DataFrame:
@@ -128,7 +169,7 @@ def mixed_documents(documents: DataFrame, epochs: float = 1.5, max_epochs: float
     """The mixed corpus: each document as often as the mix takes it, columns unchanged."""
     _, plan = plan_mix(documents, cyclic_weights(documents), epochs, max_epochs, seed)
     named = documents.select(F.struct(*documents.columns).alias("document"), "doc_id", "source")
-    taken = copies(named, plan, seed).where("n_copies > 0")
+    taken = copies(named, plan, seed, count_words(F.col("document.text"))).where("n_copies > 0")
     return (taken.select("document", F.explode(F.sequence(F.lit(1), F.col("n_copies"))))
             .select("document.*"))
 

@@ -245,6 +245,19 @@ def test_mix_meets_targets_within_limits(spark):
     assert source_mixing.mixed_documents(documents.limit(0)).count() == 0
 
 
+def test_long_documents_leave_no_gap_in_the_mix(spark):
+    order = {r.doc_id: r.place for r in spark.range(500).withColumnRenamed("id", "doc_id").select(
+        "doc_id", source_mixing._order(0).alias("place")).collect()}
+    early = sorted(order, key=order.get)[:2]
+    texts = ["la " * {early[0]: 9000, early[1]: 3000}.get(i, 20 + i % 3) for i in range(500)]
+    documents = _documents(spark, texts)
+    sizes, plan = source_mixing.plan_mix(documents, source_mixing.cyclic_weights(documents), 1.3, 2.0)
+    rows = source_mixing.copies(sizes, plan).collect()
+    assert abs(sum(r.size * r.n_copies for r in rows) - rows[0].target) <= 20
+    mixed = source_mixing.mixed_documents(documents, 1.3).groupBy("doc_id").count().collect()
+    assert {r.doc_id: r["count"] for r in mixed} == {r.doc_id: r.n_copies for r in rows if r.n_copies}
+
+
 def test_only_first_copies_of_passages_stay(spark, odd_texts):
     texts = odd_texts + [_prose(5, 20) + " " + _prose(1, 200)[300:700], _prose(6, 49), _prose(6, 49), _prose(7, 50),
                          _prose(7, 50)]
