@@ -158,10 +158,18 @@ def copies(rows: DataFrame, plan: DataFrame, seed: int = 0, size: Column | None
 
 
 def cyclic_weights(documents: DataFrame, cycle: tuple[int, ...] = (3, 1, 2)) -> DataFrame:
-    """A weight for each source, in turn from ``cycle``; sources by code point, null last."""
-    ranked = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    pick = F.element_at(F.array(*map(F.lit, cycle)), (ranked % len(cycle) + 1).cast("int"))
-    return documents.select("source").distinct().withColumn("weight", pick)
+    """A weight for each source, in turn from ``cycle``; sources by code point, null last.
+
+    Ranges of sources are numbered apart, each from the number of sources before it."""
+    ensure_checkpoint_dir(documents.sparkSession)
+    order = F.col("source").asc_nulls_last()
+    ranged = (documents.select("source").distinct().repartitionByRange(order).sortWithinPartitions(order)
+              .checkpoint().select("source", F.spark_partition_id().alias("part"),
+                                   F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("within")))
+    before = F.sum("n").over(Window.orderBy("part")) - F.col("n")
+    offsets = ranged.groupBy("part").agg(F.count(F.lit(1)).alias("n")).select("part", before.alias("before"))
+    pick = F.element_at(F.array(*map(F.lit, cycle)), ((F.col("before") + F.col("within")) % len(cycle) + 1).cast("int"))
+    return ranged.join(F.broadcast(offsets), "part").select("source", pick.alias("weight"))
 
 
 def mixed_documents(documents: DataFrame, epochs: float = 1.5, max_epochs: float = 2.0,

@@ -258,6 +258,20 @@ def test_long_documents_leave_no_gap_in_the_mix(spark):
     assert {r.doc_id: r["count"] for r in mixed} == {r.doc_id: r.n_copies for r in rows if r.n_copies}
 
 
+def test_sources_are_numbered_in_several_tasks(spark):
+    names = [f"s{i:03}" for i in range(500)] + [None]
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        rows = source_mixing.cyclic_weights(_documents(spark, ["x"] * 1002, names * 2)).select(
+            "source", "weight", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    assert {r.source: r.weight for r in rows} == {name: (3, 1, 2)[i % 3] for i, name in enumerate(names)}
+    assert len(rows) == 501 and len({r.task for r in rows}) > 1
+
+
 def test_only_first_copies_of_passages_stay(spark, odd_texts):
     texts = odd_texts + [_prose(5, 20) + " " + _prose(1, 200)[300:700], _prose(6, 49), _prose(6, 49), _prose(7, 50),
                          _prose(7, 50)]
