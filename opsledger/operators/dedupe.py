@@ -36,3 +36,15 @@ def first_of_equal_rows(df: DataFrame, fields: list[str], order: list[str]) -> D
 def first_row(df: DataFrame, order: list[str]) -> DataFrame:
     """The single first row by ``order`` (empty when ``df`` is empty)."""
     return df.orderBy(*order).limit(1)
+
+
+def last_row(df: DataFrame, order: list[str]) -> DataFrame:
+    """The single last row by ``order`` (empty when ``df`` is empty)."""
+    return df.orderBy(*[F.col(c).desc() for c in order]).limit(1)
+
+
+def all_but_last_row(df: DataFrame, order: list[str]) -> DataFrame:
+    """The rows before the last one by ``order``, which must be unique."""
+    last = last_row(df, order).select(*[F.col(c).alias(f"_last_{i}") for i, c in enumerate(order)])
+    same = [F.col(c).eqNullSafe(F.col(f"_last_{i}")) for i, c in enumerate(order)]
+    return df.join(F.broadcast(last), same, "left_anti")

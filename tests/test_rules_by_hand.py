@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from opsledger.functions.dates import dated_timestamp, iso_elapsed_days, strict_ticket_days
 from opsledger.functions.text import numeric_id
+from opsledger.operators import dedupe
 from opsledger.plans import incidents, tickets
 
 
@@ -80,3 +81,14 @@ def test_sla_by_type_and_rising_types(spark):
         ("Leak", 1, 0, 0, None), ("Scan", 2, 1, 1, 1.0), ("Worm", 3, 2, 1, 0.5)]
     # The recent months start after 29 February, the last day of a shorter month.
     assert sorted(map(tuple, incidents.rising_types(frame).collect())) == [("Leak", 0, 1, 1), ("Worm", 1, 2, 1)]
+
+
+def test_last_row_and_the_rows_before_it(spark):
+    rows = [(None, 1, "a"), (2, None, "b"), (2, 1, "c"), (1, 5, "d")]
+    frame = spark.createDataFrame(rows, "day int, line int, name string")
+    for count, last in ((4, "c"), (2, "b"), (1, "a")):
+        part = frame.where(F.col("name").isin([r[2] for r in rows[:count]]))
+        assert [r.name for r in dedupe.last_row(part, ["day", "line"]).collect()] == [last]
+        rest = {r.name for r in dedupe.all_but_last_row(part, ["day", "line"]).collect()}
+        assert rest == {r[2] for r in rows[:count]} - {last}
+    assert dedupe.all_but_last_row(frame.limit(0), ["day", "line"]).count() == 0
