@@ -2,6 +2,7 @@
 
 Each module holds one operator over DataFrames, and the job that applies it to
 a whole table: token counting and encoding, quality rules and scores,
-near-duplicate and repeated-passage removal, licence detection, source mixing,
-chat formatting and exact vector search.
+toxicity scores, near-duplicate and repeated-passage removal, collapsing of
+periodic runs, licence detection, source mixing, chat formatting, exact vector
+search and whitening.
 """
