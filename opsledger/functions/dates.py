@@ -37,8 +37,8 @@ def _ntz(c: Column) -> Column:
 
 
 def _clock_text(c: Column) -> Column:
-    """A date text without its zone suffix."""
-    return F.regexp_replace(c, ZONE_SUFFIX_PATTERN, "")
+    """A date text without its zone suffix, which only those with a time have."""
+    return F.when(F.length(c) > 10, F.regexp_replace(c, ZONE_SUFFIX_PATTERN, "")).otherwise(c)
 
 
 def _zone_offset(c: Column) -> Column:

@@ -18,8 +18,8 @@ RESOLVED_DATE_NULL_TOKENS = ("Na",)
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 # Plain decimal and whole-number text, as the catalogue accepts sizes and row counts.
-_PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-_PLAIN_WHOLE = r"^[+-]?[0-9]+$"
+_PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+_PLAIN_WHOLE = r"^[+-]?[0-9]+\z"
 
 
 def _col(c) -> Column:

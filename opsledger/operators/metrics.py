@@ -46,7 +46,13 @@ def grain_trend(df: DataFrame, ts_col: str, keys: list[str] | None = None,
     daily = (df.where(F.col(ts_col).isNotNull())
              .groupBy(F.to_date(F.col(ts_col)).alias("_day"), *keys)
              .agg(F.count(F.lit(1)).alias("_n")))
-    months = daily.agg(F.count_distinct(F.trunc("_day", "month"))).scalar()
+    return trend_of_days(daily, keys, count_col)
+
+
+def trend_of_days(daily: DataFrame, keys: list[str], count_col: str) -> DataFrame:
+    """The trend of :func:`grain_trend` from counts ``_n`` for each ``_day`` and key."""
+    # Naming the count keeps both aggregations the same, so that Spark runs one.
+    months = daily.agg(F.count_distinct(F.when(F.col("_n") > 0, F.trunc("_day", "month")))).scalar()
     monthly = months >= F.lit(2)
     period = F.when(monthly, F.trunc("_day", "month")).otherwise(F.col("_day"))
     grain = F.when(monthly, F.lit("month")).otherwise(F.lit("day"))
@@ -87,7 +93,9 @@ def equal_width_histogram(df: DataFrame, value_col: str, max_bins: int = 30,
     value, which is a small table for whole days."""
     values = (df.where(F.col(value_col).isNotNull())
               .groupBy(F.col(value_col).alias("_v")).agg(F.count(F.lit(1)).alias("_n")))
-    bounds = values.agg(F.struct(F.min("_v").alias("lo"), F.max("_v").alias("hi"))).scalar()
+    # Naming the count keeps both aggregations the same, so that Spark runs one.
+    value = F.when(F.col("_n") > 0, F.col("_v"))
+    bounds = values.agg(F.struct(F.min(value).alias("lo"), F.max(value).alias("hi"))).scalar()
     lo, hi = bounds["lo"], bounds["hi"]
     width = F.ceil((hi - lo + F.lit(1)) / F.lit(max_bins)).cast("bigint")
     start = lo + F.floor((F.col("_v") - lo) / width).cast("bigint") * width

@@ -14,7 +14,7 @@ from ..operators import metrics
 from ..sources.tables import read_table
 
 STORE_COLUMNS = ["id", "dataset_name", "source", "size_mb", "rows", "upload_date"]
-UPLOAD_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$"
+UPLOAD_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?\z"
 
 
 def _store(spark: SparkSession, root: str) -> DataFrame:

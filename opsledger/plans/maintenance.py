@@ -12,7 +12,9 @@ from ..operators.changes import apply_change_batch, audit_status_changes
 from ..session import new_run_folder
 from ..sources.csv_io import read_csv_snapshot, write_csv
 from ..sources.landing import changed_snapshot_files as changed_files
-from ..sources.tables import VersionedTable, read_table, write_side_output
+from ..sources import feeds
+from ..sources.tables import StaleTableError, VersionedTable, read_table, write_side_output
+from . import sync
 
 STORES = {"incident": ("incident_store", schemas.INCIDENT_STORE),
           "ticket": ("ticket_store", schemas.TICKET_STORE),
@@ -51,8 +53,8 @@ def _run_batch(spark: SparkSession, root: str, domain: str) -> DataFrame:
     else:
         result, void = status_batch(table, changes)
     write_side_output(void, f"{run}/void_changes")
-    folder = VersionedTable(spark, f"{run}/tables/{store_name}", schema).write(result)
-    return spark.read.schema(schema).parquet(folder)
+    stored = VersionedTable(spark, f"{run}/tables/{store_name}", schema)
+    return stored.read(stored.write(result))
 
 
 def incident_change_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -70,6 +72,33 @@ def dataset_change_batch(spark: SparkSession, root: str) -> DataFrame:
     return _run_batch(spark, root, "dataset")
 
 
+def concurrent_incident_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the latest incident export and the requested edits, which start from the same table.
+
+    The export is stored first.  The edits are then refused, as their table is out of date, and are
+    made again on the table that is stored now.  Refused writes are reported."""
+    run = new_run_folder(spark, "concurrent_incident_updates")
+    store, feed = read_table(spark, root, "incident_store"), read_table(spark, root, "incident_feed")
+    changes = domain_changes(read_table(spark, root, "record_changes"), "incident")
+    exports, edits = (VersionedTable(spark, f"{run}/tables/incident_store", schemas.INCIDENT_STORE) for _ in range(2))
+    current, refused = edits.read_latest(store), []
+    outcome = sync.replace_incidents(exports.read_latest(store), feeds.snapshot(feed, feeds.latest_export_date(feed)))
+    if outcome.applied:
+        exports.write(outcome.table)
+    outcome.release()
+    while True:
+        result, void = status_batch(current, changes)
+        try:
+            stored = edits.write(result)
+            break
+        except StaleTableError as error:
+            refused.append((str(error),))
+            current = edits.read_latest(store)
+    write_side_output(void, f"{run}/void_changes")
+    write_side_output(spark.createDataFrame(refused, "reason string"), f"{run}/refused_writes")
+    return edits.read(stored)
+
+
 def change_audit_trail(spark: SparkSession, root: str) -> DataFrame:
     """Per incident or ticket status change or deletion: found, status before
     and after."""

@@ -24,14 +24,11 @@ from ..sources import feeds, fs
 from ..sources.landing import advance_marks, changed_snapshot_files
 from ..sources.tables import VersionedTable, read_table, write_side_output
 from . import datasets as ds
+from . import incident_counts
 from . import incidents as inc
 from . import sync
 from . import tickets as tk
 
-POLICIES = {"incident": sync.replace_incidents, "ticket": sync.mirror_tickets,
-            "dataset": sync.mirror_datasets}
-
-
 @dataclass(frozen=True)
 class ExportSync:
     """What a run did with the latest export: ``applied``, ``failed`` or ``unchanged``."""
@@ -60,16 +57,16 @@ def sync_if_changed(spark: SparkSession, root: str, domain: str, state: str, run
         lines.select(F.col("file_name").alias("path")).distinct(), "path", "left_semi")
     if changed.isEmpty():
         return ExportSync(day, "unchanged", table)
-    outcome = POLICIES[domain](table, lines)
+    outcome = sync.POLICIES[domain](table, lines)
     if not outcome.applied:
         fs.write_text(spark, f"{run}/{domain}_failure.txt", outcome.reason)
         return ExportSync(day, "failed", table)
     if outcome.side is not None:
         write_side_output(outcome.side, f"{run}/{domain}_rejected_lines")
-    folder = tables.write(outcome.table, tag=day.strftime("%Y%m%d"))
+    stored = tables.write(outcome.table, tag=day.strftime("%Y%m%d"))
     outcome.release()
     marks.write(advance_marks(synced, changed))
-    return ExportSync(day, "applied", tables.read(folder))
+    return ExportSync(day, "applied", tables.read(stored))
 
 
 def scheduled_sync(spark: SparkSession, root: str, state: str | None = None, runs: int = 2) -> DataFrame:
@@ -89,24 +86,23 @@ def scheduled_sync(spark: SparkSession, root: str, state: str | None = None, run
 
 
 def refresh(spark: SparkSession, root: str, domain: str, figures: dict[str, Callable[[DataFrame], DataFrame]],
-            returned: str, state: str | None) -> DataFrame:
-    """Sync ``domain`` if its export changed, write all figures and read one back."""
+            returned: str, state: str | None, counts: Callable[[DataFrame], DataFrame] | None = None,
+            count_figures: dict[str, Callable[[DataFrame], DataFrame]] = {}) -> DataFrame:
+    """Sync ``domain`` if its export changed, write all figures and read one back.
+
+    ``count_figures`` are made from ``counts`` of the table, which are taken once."""
     run = new_run_folder(spark, f"{domain}_dashboard_refresh")
     table = sync_if_changed(spark, root, domain, state or run, run).table
     written = {name: write_side_output(figure(table), f"{run}/figures/{name}")
                for name, figure in figures.items()}
+    if counts:
+        counted = write_side_output(counts(table), f"{run}/counts")
+        written |= {name: write_side_output(figure(counted), f"{run}/figures/{name}")
+                    for name, figure in count_figures.items()}
     return written[returned]
 
 
-INCIDENT_FIGURES = {
-    "incidents_ordered": inc.ordered,
-    "incident_trend": inc.trend,
-    "severity_trend": inc.severity_trend_of,
-    "top_category_trend": inc.top_type_trend,
-    "status_breakdown": inc.status_shares,
-    "severity_breakdown": inc.severity_counts,
-    "incident_kpis": inc.kpis,
-}
+INCIDENT_FIGURES = {"incidents_ordered": inc.ordered}
 
 TICKET_FIGURES = {
     "ticket_listing": lambda t: t,
@@ -128,7 +124,8 @@ DATASET_FIGURES = {
 def incident_dashboard_refresh(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Replace-sync the latest incident export if it changed, then write the
     listing and every incident figure; returns the KPI row."""
-    return refresh(spark, root, "incident", INCIDENT_FIGURES, "incident_kpis", state)
+    return refresh(spark, root, "incident", INCIDENT_FIGURES, "incident_kpis", state,
+                   incident_counts.count_all, incident_counts.FIGURES)
 
 
 def ticket_dashboard_refresh(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:

@@ -220,6 +220,8 @@ DOMAINS = {
     "ticket": ("ticket_feed", "ticket_store", schemas.TICKET_STORE),
     "dataset": ("dataset_feed", "dataset_store", schemas.DATASET_STORE),
 }
+#: How each domain's exports are applied by default.
+POLICIES = {"incident": replace_incidents, "ticket": mirror_tickets, "dataset": mirror_datasets}
 LANDING_DOMAIN = {"incident": "incidents", "ticket": "tickets", "dataset": "datasets"}
 
 
@@ -227,21 +229,20 @@ def resolve_export_date(feed: DataFrame, export_date=None):
     return feeds.as_date(export_date) if export_date else feeds.latest_export_date(feed)
 
 
-def record_marks(spark: SparkSession, root: str, run: str, domain: str, day) -> str | None:
+def record_marks(spark: SparkSession, root: str, run: str, domain: str, day) -> None:
     """Advance the sync marks of the listed files of export ``day`` to their
     listed mtime; the new marks table is written as a new version.  The files
     come from the landing listing (one row per file), not from a scan of the
     feed.  Skipped when the landing listing is not among the tables."""
     if not fs.exists(spark, f"{root.rstrip('/')}/landing_files.parquet"):
-        return None
+        return
     landing = read_table(spark, root, "landing_files")
     marks = read_table(spark, root, "sync_marks")
     synced = (landing.where((F.col("domain") == LANDING_DOMAIN[domain])
                             & F.col("path").endswith(".csv")
                             & (feeds.export_date("path") == F.lit(day)))
               .select("path", "modified_at"))
-    return VersionedTable(spark, f"{run}/tables/sync_marks", schemas.SYNC_MARKS).write(
-        advance_marks(marks, synced))
+    VersionedTable(spark, f"{run}/tables/sync_marks", schemas.SYNC_MARKS).write(advance_marks(marks, synced))
 
 
 def run_sync(spark: SparkSession, root: str, domain: str, policy, export_date=None,
@@ -262,9 +263,8 @@ def run_sync(spark: SparkSession, root: str, domain: str, policy, export_date=No
         write_side_output(outcome.side, f"{run}/rejected_lines")
     result = store
     if outcome.applied:
-        folder = VersionedTable(spark, f"{run}/tables/{store_name}", schema).write(
-            outcome.table, tag=day.strftime("%Y%m%d"))
-        result = spark.read.schema(schema).parquet(folder)
+        stored = VersionedTable(spark, f"{run}/tables/{store_name}", schema)
+        result = stored.read(stored.write(outcome.table, tag=day.strftime("%Y%m%d")))
     outcome.release()
     if outcome.applied or always_mark:
         record_marks(spark, root, run, domain, day)

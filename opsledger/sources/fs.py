@@ -6,6 +6,9 @@ always read and written by Spark itself.
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -39,6 +42,26 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that must not exist yet; raises FileExistsError if it does.
+
+    The text is complete before the file appears under its name.  HDFS renames atomically; a
+    local file system checks for the name first, which leaves a moment for two writers."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_text(spark, draft, text)
+    fs, target = _fs_and_path(spark, path)
+    jvm, source = spark.sparkContext._jvm, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(draft)
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    try:
+        context.rename(fs.makeQualified(source), fs.makeQualified(target), options)
+    except Py4JJavaError as error:
+        fs.delete(source, False)
+        if "FileAlreadyExists" in str(error.java_exception.getClass().getName()):
+            raise FileExistsError(path) from None
+        raise
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):
@@ -52,6 +75,12 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return bytes(data).decode("utf-8")
 
 
+def list_nested(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, in order."""
+    fs, hpath = _fs_and_path(spark, pattern)
+    return sorted(str(status.getPath().toString()) for status in fs.globStatus(hpath) or ())
+
+
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())

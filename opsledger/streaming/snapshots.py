@@ -1,28 +1,17 @@
-"""Apply each landed export snapshot to its table exactly once, in export-date
-order, as the feed streams in.
-
-The feed is read with Structured Streaming under a declared all-text schema.
-Every micro-batch (``foreachBatch``) only stages its lines in the job's state
-folder: an export's files can be spread over several batches, in any order.  Once
-all that has landed is read (:meth:`SnapshotStream.drain`, called after an
-``availableNow`` run), the exports not yet applied are applied, oldest first.
-
-Durable progress is the table itself: each applied snapshot is written as a new
-table version tagged with its export date, and a snapshot counts as applied
-exactly when its version is committed (``_SUCCESS``).  After a crash or stop,
-the stream's checkpoint resumes the input where it stopped, staged lines are
-still there, and the versions say which snapshots are done; so a restart never
-skips or re-applies a snapshot.  Staging is keyed by (file_name, line_no), so a
-retried batch or a re-fed line is harmless.  Lines that arrive for a snapshot that is
-already applied are kept in ``late/`` and not applied, so id-less lines are never
-inserted twice.
+"""Apply each landed export to its table once, in the order of export dates, as lines stream in.
+
+The feed, or a folder of raw CSV files, is read with Structured Streaming under a declared
+all-text schema.  Micro-batches (``foreachBatch``) only stage their lines, as an export's files
+can be spread over several batches, in any order.  Once all that has landed is read, the
+:class:`ExportLedger` applies the exports that don't stand yet.
+
+After a crash or stop, the stream's checkpoint resumes the input where it stopped and the
+ledger knows which exports are done.  A batch that is tried again, a line that is fed again
+and files of an export that land late all lead to the same table.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,15 +19,10 @@ from .. import schemas
 from ..plans import incidents as inc
 from ..plans import sync
 from ..plans import tickets as tk
-from ..sources import feeds, fs
-from ..sources.tables import VersionedTable, read_table, table_path, write_side_output
+from ..plans.exports import ExportLedger, Summary
 from ..session import new_run_folder
-
-POLICIES = {
-    "incident": sync.replace_incidents,
-    "ticket": sync.mirror_tickets,
-    "dataset": sync.mirror_datasets,
-}
+from ..sources import fs
+from ..sources.tables import read_table, table_path
 
 
 def feed_stream(spark: SparkSession, root: str, feed_name: str) -> DataFrame:
@@ -53,147 +37,56 @@ def feed_stream(spark: SparkSession, root: str, feed_name: str) -> DataFrame:
     return reader.option("pathGlobFilter", f"{feed_name}.parquet").parquet(root.rstrip("/"))
 
 
-class SnapshotStream:
-    """Exactly-once snapshot application for one domain, with its state kept in
-    ``state``: ``staging/`` (lines by batch), ``tables/`` (versions),
-    ``outcomes/`` and ``rejected/`` (per snapshot), ``checkpoint/`` (stream)."""
-
-    def __init__(self, spark: SparkSession, domain: str, base_table: DataFrame, state: str):
-        self.spark = spark
-        self.domain = domain
-        feed_name, store_name, schema = sync.DOMAINS[domain]
-        self.feed_schema = schemas.TABLES[feed_name]
-        self.schema = schema
-        self.base = base_table
-        self.state = state.rstrip("/")
-        self.table = VersionedTable(spark, f"{self.state}/tables/{store_name}", schema)
-        self.policy = POLICIES[domain]
-
-    # -- progress ---------------------------------------------------------
-    def applied_dates(self) -> list[dt.date]:
-        return [feeds.as_date(tag) for _, tag, _ in self.table.versions() if tag]
-
-    def staged(self) -> DataFrame:
-        folder = f"{self.state}/staging"
-        if not fs.list_names(self.spark, folder):
-            return self.spark.createDataFrame([], self.feed_schema)
-        return self.spark.read.schema(self.feed_schema).parquet(folder)
-
-    # -- the batch function -------------------------------------------------
-    def stage(self, batch: DataFrame, batch_id: int) -> None:
-        # A retried batch lands in a new folder; duplicates are dropped by line key.
-        name = f"batch={batch_id:09d}-{uuid.uuid4().hex[:8]}"
-        lines = batch.select(*self.feed_schema.fieldNames())
-        done = self.applied_dates()
-        if done:
-            late = F.coalesce(feeds.export_date("file_name") <= F.lit(max(done)), F.lit(False))
-            lines.where(late).write.mode("errorifexists").parquet(f"{self.state}/late/{name}")
-            lines = lines.where(~late)
-        lines.write.mode("errorifexists").parquet(f"{self.state}/staging/{name}")
-
-    def pending_dates(self) -> list[dt.date]:
-        done = set(self.applied_dates())
-        last_done = max(done) if done else None
-        dates = [r[0] for r in self.staged().select(feeds.export_date("file_name").alias("d"))
-                 .where(F.col("d").isNotNull()).distinct().orderBy("d").collect()]
-        return [d for d in dates if d not in done and (last_done is None or d > last_done)]
-
-    def apply(self, day: dt.date) -> None:
-        current = self.table.read_latest(self.base)
-        lines = feeds.snapshot(self.staged(), day)
-        outcome = self.policy(current, lines)
-        stamp = day.strftime("%Y%m%d")
-        tag = uuid.uuid4().hex[:8]
-        if outcome.side is not None:
-            write_side_output(outcome.side, f"{self.state}/rejected/d={stamp}-{tag}")
-        record = self.spark.createDataFrame([(day, outcome.applied, outcome.reason)], schemas.SNAPSHOT_OUTCOME)
-        write_side_output(record, f"{self.state}/outcomes/d={stamp}-{tag}")
-        self.table.write(outcome.table, tag=stamp)
-        outcome.release()
-
-    def drain(self) -> None:
-        """Apply every staged snapshot not yet applied (the input is complete)."""
-        for day in self.pending_dates():
-            self.apply(day)
-
-    # -- running ----------------------------------------------------------
-    def run_available(self, source: DataFrame) -> None:
-        """Consume everything available now, then drain."""
-        query = (source.writeStream
-                 .foreachBatch(self.stage)
-                 .option("checkpointLocation", f"{self.state}/checkpoint")
-                 .trigger(availableNow=True)
-                 .start())
-        query.awaitTermination()
-        self.drain()
-
-    def result(self) -> DataFrame:
-        return self.table.read_latest(self.base)
-
-    def outcomes(self) -> DataFrame:
-        folder = f"{self.state}/outcomes"
-        if not fs.list_names(self.spark, folder):
-            return self.spark.createDataFrame([], schemas.SNAPSHOT_OUTCOME)
-        rows = self.spark.read.schema(schemas.SNAPSHOT_OUTCOME).parquet(folder)
-        # A snapshot retried after a crash may have two records; both say the same.
-        return rows.groupBy("export_date").agg(F.first("applied").alias("applied"),
-                                               F.first("reason").alias("reason"))
-
-    def history(self, figure) -> DataFrame:
-        """``figure(table)`` (one row) for the table after each applied snapshot."""
-        parts = []
-        for _, tag, folder in self.table.versions():
-            if tag:
-                day = feeds.as_date(tag)
-                parts.append(figure(self.table.read(folder)).select(F.lit(day).alias("export_date"), "*"))
-        if not parts:
-            none = figure(self.base.where(F.lit(False)))
-            return none.select(F.lit(None).cast("date").alias("export_date"), "*").where(F.lit(False))
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
-
-
-def _stream(spark: SparkSession, root: str, domain: str, job: str, state: str | None = None) -> SnapshotStream:
+def run_available(ledger: ExportLedger, source: DataFrame, state: str) -> None:
+    """Read all that has landed in ``source`` since the last run, then apply its exports."""
+    query = (source.writeStream
+             .foreachBatch(lambda batch, _: ledger.stage(batch))
+             .option("checkpointLocation", f"{state.rstrip('/')}/checkpoint")
+             .trigger(availableNow=True)
+             .start())
+    query.awaitTermination()
+    ledger.apply_landed()
+
+
+def stream_exports(spark: SparkSession, root: str, domain: str, job: str, state: str | None = None,
+                   summary: Summary | None = None) -> ExportLedger:
+    """Apply all exports of a domain's feed; a later run with the same ``state`` goes on from there."""
     feed_name, store_name, _ = sync.DOMAINS[domain]
-    runner = SnapshotStream(spark, domain, read_table(spark, root, store_name),
-                            state or new_run_folder(spark, job))
-    runner.run_available(feed_stream(spark, root, feed_name))
-    return runner
+    state = state or new_run_folder(spark, job)
+    ledger = ExportLedger(spark, domain, read_table(spark, root, store_name), state, summary)
+    run_available(ledger, feed_stream(spark, root, feed_name), state)
+    return ledger
 
 
 def incident_stream_sync(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Replace-sync every incident snapshot of the feed once, in order."""
-    return _stream(spark, root, "incident", "incident_stream", state).result()
+    return stream_exports(spark, root, "incident", "incident_stream", state).result()
 
 
 def ticket_stream_sync(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Mirror every ticket snapshot of the feed once, in order."""
-    return _stream(spark, root, "ticket", "ticket_stream", state).result()
+    return stream_exports(spark, root, "ticket", "ticket_stream", state).result()
 
 
 def dataset_stream_sync(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Mirror every catalogue snapshot of the feed once, in order."""
-    return _stream(spark, root, "dataset", "dataset_stream", state).result()
+    return stream_exports(spark, root, "dataset", "dataset_stream", state).result()
 
 
 def incident_kpi_history(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Incident KPIs after each streamed snapshot, with whether it applied."""
-    runner = _stream(spark, root, "incident", "incident_kpi_history", state)
-    history = runner.history(inc.kpis)
-    return (history.join(runner.outcomes().select("export_date", "applied"), "export_date")
+    ledger = stream_exports(spark, root, "incident", "incident_kpi_history", state,
+                            lambda before, after, changes: inc.kpis(after))
+    return (ledger.summaries().join(ledger.outcomes().select("export_date", "applied"), "export_date")
             .select("export_date", "applied", "total_incidents", "critical_incidents", "open_incidents"))
 
 
-def _lenient_sla(table: DataFrame) -> DataFrame:
-    days = tk.lenient_days(table)
-    return days.agg(F.count(F.lit(1)).alias("tickets"),
-                    *tk.metrics.sla_counts(F.col("resolution_days"), tk.SLA_DAYS))
+def _lenient_sla(before: DataFrame, after: DataFrame, changes: DataFrame) -> DataFrame:
+    return tk.lenient_days(after).agg(F.count(F.lit(1)).alias("tickets"),
+                                      *tk.metrics.sla_counts(F.col("resolution_days"), tk.SLA_DAYS))
 
 
 def ticket_sla_history(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Seven-day SLA of the ticket table after each streamed snapshot."""
-    runner = _stream(spark, root, "ticket", "ticket_sla_history", state)
-    return runner.history(_lenient_sla).select("export_date", "tickets", "known_durations",
-                                                "compliant", "compliance")
+    ledger = stream_exports(spark, root, "ticket", "ticket_sla_history", state, _lenient_sla)
+    return ledger.summaries().select("export_date", "tickets", "known_durations", "compliant", "compliance")

@@ -4,10 +4,16 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from opsledger import schemas
-from opsledger.plans import refresh, sync
+from opsledger.operators.compare import table_changes
+from opsledger.plans import incident_counts, incidents, maintenance, refresh, round_trip, sync
+from opsledger.plans.exports import ExportLedger
+from opsledger.plans.landing_sync import sync_folder
 from opsledger.sources.csv_io import load_landed_lines
-from opsledger.sources.tables import VersionedTable
+from opsledger.sources.landing import landed_files
+from opsledger.sources.tables import StaleTableError, VersionedTable, read_table
 from opsledger.streaming import snapshots
 
 I1, I2, I3 = (f"landing/incidents/incidents_202501{day}_a.csv" for day in ("06", "13", "20"))
@@ -64,7 +70,7 @@ def root(spark, tmp_path_factory):
 
 
 def _rows(frame):
-    return sorted(tuple(row) for row in frame.collect())
+    return sorted((tuple(row) for row in frame.collect()), key=lambda row: [(v is None, v) for v in row])
 
 
 def _versions(spark, state, table):
@@ -89,10 +95,112 @@ def test_files_with_different_headers_load_by_name_and_sync(spark, tmp_path):
     assert [(r[0], r[1]) for r in _rows(outcome.table)] == [(1, 'Worm, "new"'), (2, "é"), (3, "Leak")]
 
 
-def test_file_with_too_many_columns_fails(spark, tmp_path):
-    (tmp_path / "wide.csv").write_text(",".join(f"c{i}" for i in range(65)) + "\n")
-    with pytest.raises(Exception, match="more than 64 columns"):
-        load_landed_lines(spark, str(tmp_path), schemas.TICKET_FEED).collect()
+def test_wide_files_load_by_name_too(spark, tmp_path):
+    header = [f"c{i}" for i in range(90)]
+    header[2], header[80], header[89] = "id", "status", "staff"
+    rows = [["x"] * 90, ["y", "", "7"], [""] * 90]
+    rows[0][2], rows[0][80], rows[0][89] = "1", '"Op\nen, ""now"""', " amy "
+    (tmp_path / "tickets_20250106_wide.csv").write_text("\n".join(",".join(r) for r in [header, *rows]) + "\n")
+    (tmp_path / "tickets_20250106_wide_only_first.csv").write_text(",".join(["id", *header[:2], *header[3:80]]) + "\n5,z\n")
+    lines = load_landed_lines(spark, str(tmp_path), schemas.TICKET_FEED).orderBy("file_name", "line_no").collect()
+    assert [(r.line_no, r.id, r.status, r.staff, r.category) for r in lines] == [
+        (1, "1", 'Op\nen, "now"', " amy ", None), (2, "7", None, None, None), (3, None, None, None, None),
+        (1, "5", None, None, None)]
+
+
+def _tickets(folder, name, *rows):
+    folder.mkdir(exist_ok=True)
+    (folder / name).write_text("\n".join(["id,status", *rows]) + "\n")
+
+
+def test_folder_sync_catches_new_late_and_edited_files(spark, tmp_path):
+    folder, state = tmp_path / "landing", str(tmp_path / "state")
+    base = spark.createDataFrame([(9, "a", "Open", None, None, None)], schemas.TICKET_STORE)
+
+    def run():
+        changed, table = sync_folder(spark, "ticket", str(folder), base, state)
+        return changed, sorted((r.id, r.status) for r in table.collect())
+
+    _tickets(folder, "tickets_20250106_a.csv", "1,Open", "2,Open")
+    _tickets(folder, "tickets_20250113_a.csv", "2,Closed", ",New")
+    assert run() == (2, [(2, "Closed")])
+    assert run() == (0, [(2, "Closed")])
+    # A late file of the last export, and one that has lost a line and changed another since.
+    _tickets(folder, "tickets_20250113_b.csv", "3,Late", "x,Bad")
+    _tickets(folder, "tickets_20250113_a.csv", "4,Edited")
+    assert run() == (2, [(3, "Late"), (4, "Edited")])
+    # An export without ids, from before the last ones, matters only to those that follow it.
+    _tickets(folder, "tickets_20250110_a.csv", ",New")
+    assert run() == (1, [(3, "Late"), (4, "Edited")])
+
+
+def test_listing_opens_no_file(spark, tmp_path):
+    _tickets(tmp_path, "tickets_20250106_a b+%.csv", "1,Open")
+    files = landed_files(spark, str(tmp_path), "tickets")
+    (tmp_path / "tickets_20250106_a b+%.csv").chmod(0)
+    row = files.first()
+    assert row.path.endswith("tickets_20250106_a b+%.csv") and row.size_bytes == len("id,status\n1,Open\n")
+    assert "content" not in files._jdf.queryExecution().executedPlan().toString()
+
+
+def test_csv_files_stream_into_their_table(spark, tmp_path):
+    folder, state = tmp_path / "landing", str(tmp_path / "state")
+    base = spark.createDataFrame([], schemas.TICKET_STORE)
+    for name, line, want in (("tickets_20250106_a.csv", "1,Open", [1]), ("tickets_20250106_b.csv", "2,Open", [1, 2])):
+        _tickets(folder, name, line)
+        ledger = ExportLedger(spark, "ticket", base, state)
+        lines = load_landed_lines(spark, str(folder), schemas.TICKET_FEED, stream=True)
+        snapshots.run_available(ledger, lines, state)
+        assert sorted(r.id for r in ledger.result().collect()) == want
+
+
+def test_second_writer_from_the_same_version_is_refused(spark, tmp_path):
+    one, other = (VersionedTable(spark, str(tmp_path), schemas.ACCOUNTS) for _ in range(2))
+    for number, name in ((1, "first"), (2, "second")):
+        one.read_latest(), other.read_latest()
+        rows = spark.createDataFrame([(number, name, None, None)], schemas.ACCOUNTS)
+        assert one.write(rows, tag=name).number == number
+        with pytest.raises(StaleTableError):
+            other.write(rows)
+        with pytest.raises(StaleTableError):  # also if the other finished while this one wrote
+            other.commit({})
+    assert [r.username for r in other.read_latest().collect()] == ["second"]
+
+
+def test_small_change_leaves_other_files_alone(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), schemas.ACCOUNTS, range_ids=10)
+    before = spark.createDataFrame([(i, f"u{i}", None, None) for i in range(-5, 40)], schemas.ACCOUNTS)
+    start = table.write(before)
+    after = before.where("id != 12 and id >= 0").withColumn("role", F.when(F.col("id") == 15, "Admin"))
+    changes = table_changes(before, after).persist()
+    stored = table.commit(table.write_changes(start, changes, table.new_folder()))
+    assert _rows(table.read_latest()) == _rows(after)
+    assert {p for p in start.parts if stored.parts.get(p) != start.parts[p]} == {"-1", "1"}
+
+
+def test_edits_and_export_from_the_same_table_both_last(spark, root, tmp_path):
+    folder = _write(spark, tmp_path / "tables", record_changes=[
+        (1, "incident", "set_status", 1, "Checked", NOON), (2, "incident", "delete", 3, None, NOON),
+        (3, "incident", "set_status", 9, "Gone", NOON), (4, "ticket", "delete", 1, None, NOON)])
+    got = maintenance.concurrent_incident_updates(spark, folder)
+    assert sorted((r.id, r.status) for r in got.collect()) == [(1, "Checked"), (2, "OPEN")]
+
+
+def test_round_trip_of_each_domain(spark, root):
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in round_trip.sync_round_trip(spark, root).collect()}
+    assert got == {("incidents", "as_landed"): (3, None, 3), ("incidents", "last_removed"): (2, None, 2),
+                   ("incidents", "row_appended"): (4, 103, 4), ("tickets", "as_landed"): (4, None, 3),
+                   ("tickets", "last_removed"): (3, None, 3), ("tickets", "row_appended"): (5, 104, 4),
+                   ("datasets", "as_landed"): (3, None, 1), ("datasets", "last_removed"): (2, None, 1),
+                   ("datasets", "row_appended"): (4, 103, 2)}
+
+
+def test_dashboard_counts_equal_the_single_figures(spark, sf_tiny):
+    table = read_table(spark, sf_tiny, "incident_store")
+    counts = incident_counts.count_all(table).persist()
+    for name, figure in incident_counts.FIGURES.items():
+        single = getattr(incidents, name)(spark, sf_tiny)
+        assert figure(counts).columns == single.columns and _rows(figure(counts)) == _rows(single), name
 
 
 def test_later_runs_skip_what_earlier_ones_synced(spark, root, tmp_path):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from opsledger.functions.dates import dated_timestamp, iso_elapsed_days, strict_ticket_days
-from opsledger.functions.text import numeric_id
+from opsledger.functions.text import is_plain_decimal, is_plain_whole, numeric_id
 from opsledger.operators import dedupe
 from opsledger.plans import incidents, tickets
 
@@ -92,3 +92,9 @@ def test_last_row_and_the_rows_before_it(spark):
         rest = {r.name for r in dedupe.all_but_last_row(part, ["day", "line"]).collect()}
         assert rest == {r[2] for r in rows[:count]} - {last}
     assert dedupe.all_but_last_row(frame.limit(0), ["day", "line"]).count() == 0
+
+
+def test_numbers_with_a_line_break_are_not_plain(spark):
+    rows = spark.createDataFrame([("12",), ("12\n",), ("1.5",), ("1.5\n",), ("\n12",)], "v string")
+    got = rows.select(is_plain_whole("v"), is_plain_decimal("v")).collect()
+    assert [tuple(r) for r in got] == [(True, True), (False, False), (False, True), (False, False), (False, False)]

@@ -1,77 +1,120 @@
-"""Streaming syncs equal a brute-force replay of the snapshots one by one, also
-when the job stops half-way and restarts, and when lines are fed twice."""
+"""Streamed exports lead to the same tables and logs as a replay of one export after the other,
+also when files land late, the job stops in between, or lines are fed twice."""
 
-import os
-import tempfile
+import datetime as dt
+from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
 
-from opsledger.plans import sync
+from opsledger import schemas
+from opsledger.operators.compare import table_changes
+from opsledger.plans import sync, tickets
 from opsledger.sources import feeds
 from opsledger.sources.tables import read_table
+from opsledger.streaming import histories
 from opsledger.streaming import snapshots as st
 
 
-def _replay(spark, root, domain):
+def _states(spark, root, domain):
+    """The table before any export and after each one, as rows by id."""
     feed_name, store_name, _ = sync.DOMAINS[domain]
     feed = read_table(spark, root, feed_name)
     table = read_table(spark, root, store_name)
-    days = sorted(r[0] for r in feed.select(feeds.export_date("file_name")).distinct().collect())
-    for day in days:
-        outcome = st.POLICIES[domain](table, feeds.snapshot(feed, day))
-        table = spark.createDataFrame(outcome.table.collect(), outcome.table.schema)
-    return table
+    states = {None: {r.id: r for r in table.collect()}}
+    for day in sorted(r[0] for r in feed.select(feeds.export_date("file_name")).distinct().collect()):
+        outcome = sync.POLICIES[domain](table, feeds.snapshot(feed, day))
+        rows = outcome.table.collect()
+        table = spark.createDataFrame(rows, outcome.table.schema)
+        states[day] = {r.id: r for r in rows}
+    return states
 
 
-def _split_feed(spark, src_root, domain, parts_dir):
-    """Lay the feed out as a folder with one file per export date, plus the store."""
+def _land(spark, root, target, domain, halves):
+    """Land lines of the feed: of each export date the given halves (odd or even lines)."""
     feed_name, store_name, _ = sync.DOMAINS[domain]
-    feed = read_table(spark, src_root, feed_name).withColumn("_d", feeds.export_date("file_name"))
+    feed = read_table(spark, root, feed_name).withColumn("_d", feeds.export_date("file_name"))
     days = sorted(r[0] for r in feed.select("_d").distinct().collect())
-    files = []
-    for i, day in enumerate(days):
-        folder = os.path.join(parts_dir, f"part{i}")
-        feed.where(F.col("_d") == day).drop("_d").coalesce(1).write.parquet(folder)
-        files.append([os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".parquet")][0])
-    read_table(spark, src_root, store_name).write.parquet(os.path.join(parts_dir, f"{store_name}.parquet"))
-    return files
+    chosen = [(F.col("_d") == days[i]) & (F.col("line_no") % 2 == half) for i, half in halves(len(days))]
+    feed.where(reduce(lambda a, b: a | b, chosen)).drop("_d").write.mode("append").parquet(f"{target}/{feed_name}.parquet")
 
 
-def _land(files, root, feed_name, upto):
-    target = os.path.join(root, f"{feed_name}.parquet")
-    os.makedirs(target, exist_ok=True)
-    for i, f in enumerate(files[:upto]):
-        link = os.path.join(target, f"part-{i:03d}.parquet")
-        if not os.path.exists(link):
-            os.symlink(f, link)
+@pytest.mark.parametrize("domain", ["incident", "ticket", "dataset"])
+def test_late_files_and_restarts_lead_to_the_same_table(spark, sf_tiny, tmp_path, domain):
+    feed_name, store_name, _ = sync.DOMAINS[domain]
+    root, state = str(tmp_path / "root"), str(tmp_path / "state")
+    read_table(spark, sf_tiny, store_name).write.parquet(f"{root}/{store_name}.parquet")
+    states = _states(spark, sf_tiny, domain)
+    days = [day for day in states if day]
 
+    # At first the second export lacks half of its lines; the rest lands with the later exports.
+    _land(spark, sf_tiny, root, domain, lambda n: [(0, 0), (0, 1), (1, 1)])
+    first = st.stream_exports(spark, root, domain, "test", state)
+    assert [*first.applied()] == [f"{day:%Y%m%d}" for day in days[:2]]
+    _land(spark, sf_tiny, root, domain, lambda n: [(1, 0)] + [(i, half) for i in range(2, n) for half in (0, 1)])
+    ledger = st.stream_exports(spark, root, domain, "test", state, histories.status_moves if domain == "ticket" else None)
+    assert {r.id: r for r in ledger.result().collect()} == states[days[-1]]
+    assert [*ledger.applied()] == [f"{day:%Y%m%d}" for day in days]
+    versions = len(ledger.table.versions())
+    # Lines that are fed again change nothing.
+    _land(spark, sf_tiny, root, domain, lambda n: [(0, 0)])
+    assert len(st.stream_exports(spark, root, domain, "test", state).table.versions()) == versions
 
-def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    want = set()
+    for before, after in zip([None, *days], days):
+        old, new = states[before], states[after]
+        for i in old.keys() | new.keys():
+            if old.get(i) != new.get(i):
+                both = i in old and i in new
+                want.add((after, i, "update" if both else "insert" if i in new else "delete",
+                          tuple(c for c in new[i].__fields__ if old[i][c] != new[i][c]) if both else ()))
+    log = ledger.changes().collect()
+    assert {(r.export_date, r.id, r.action, tuple(r.changed_columns)) for r in log} == want and len(log) == len(want)
+    assert all(r.before == states[[None, *days][days.index(r.export_date)]].get(r.id) for r in log)
 
 
-@pytest.mark.parametrize("domain", ["incident", "ticket", "dataset"])
-def test_stream_equals_replay_with_restart(spark, sf_tiny, domain):
-    feed_name, store_name, _ = sync.DOMAINS[domain]
-    scratch = tempfile.mkdtemp(prefix="stream-test-")
-    files = _split_feed(spark, sf_tiny, domain, os.path.join(scratch, "parts"))
-    root = os.path.join(scratch, "root")
-    os.makedirs(root)
-    os.symlink(os.path.join(scratch, "parts", f"{store_name}.parquet"),
-               os.path.join(root, f"{store_name}.parquet"))
-    state = os.path.join(scratch, "state")
-    expected = _rows(_replay(spark, sf_tiny, domain))
-
-    # First run sees only the first two exports, then the job stops.
-    _land(files, root, feed_name, 2)
-    runner = st.SnapshotStream(spark, domain, read_table(spark, root, store_name), state)
-    runner.run_available(st.feed_stream(spark, root, feed_name))
-    # Restart on the same state with every export landed, and one export landed twice.
-    _land(files, root, feed_name, len(files))
-    os.symlink(files[0], os.path.join(root, f"{feed_name}.parquet", "again-000.parquet"))
-    runner = st.SnapshotStream(spark, domain, read_table(spark, root, store_name), state)
-    runner.run_available(st.feed_stream(spark, root, feed_name))
-    assert _rows(runner.result()) == expected
-    tags = [t for _, t, _ in runner.table.versions()]
-    assert tags == sorted(set(tags)) and len(tags) == len(files)
+def test_row_versions_follow_removed_and_returning_rows(spark):
+    # Made up: 1 changes and stays, 2 is removed and stored again unchanged, 3 arrives and leaves.
+    base = spark.createDataFrame([(1, "a"), (2, "b"), (4, None)], "id long, status string")
+    row = "struct<id: long, status: string>"
+    days = [dt.date(2025, 1, d) for d in (6, 13, 20)]
+    changes = spark.createDataFrame(
+        [(days[0], 1, (1, None)), (days[0], 2, None), (days[0], 3, (3, "c")), (days[1], 3, None), (days[2], 2, (2, "b"))],
+        f"export_date date, id long, after {row}")
+    assert sorted(tuple(r) for r in histories.row_versions(base, changes).collect() if r.id in (2, 3, 4)) == [
+        (2, 1, "b", None, days[0]), (2, 2, "b", days[2], None), (3, 1, "c", days[0], days[1]), (4, 1, None, None, None)]
+    assert {tuple(r) for r in histories.row_versions(base, changes).where("id = 1").collect()} == {
+        (1, 1, "a", None, days[0]), (1, 2, None, days[0], None)}
+
+
+def test_status_moves_and_new_durations(spark):
+    # Made up: ticket 1 is closed, 2 stays with other padding, 3 leaves, 4 arrives closed.
+    schema = "id long, staff string, status string, category string, opened_date string, closed_date string"
+    before = spark.createDataFrame([(1, "a", "Open", "c", "2024-01-01", None), (2, "a", " open", "c", "2024-01-01", None),
+                                    (3, "a", None, "c", "2024-01-01", None), (5, "a", None, "c", None, None)], schema)
+    after = spark.createDataFrame([(1, "a", "Closed", "c", "2024-01-01", "2024-01-09"), (2, "a", "OPEN", "c", "2024-01-01", None),
+                                   (4, "a", "Closed", "c", "2024-01-01", "2024-01-03"), (5, "a", None, "c", None, None)], schema)
+    changes = table_changes(before, after)
+    assert {tuple(r) for r in histories.status_moves(before, after, changes).collect()} == {
+        ("open", "closed", 1), ("open", "open", 1), (None, None, 1)}
+    found = histories.new_durations(before, after, changes)
+    assert found.select("durations", F.kll_sketch_get_quantile_bigint("sketch", F.lit(0.9))).first() == (2, 8)
+
+
+def test_percentiles_of_export_ranges_keep_their_rank_error(spark, sf_tiny):
+    states = _states(spark, sf_tiny, "ticket")
+    days, known = [day for day in states if day], {}
+    durations = {day: {r.id: r.resolution_days for r in tickets.lenient_days(
+        spark.createDataFrame([*rows.values()], schemas.TICKET_STORE)).collect() if r.resolution_days is not None}
+        for day, rows in states.items()}
+    for before, after in zip([None, *days], days):
+        known[after] = [d for i, d in durations[after].items() if i not in durations[before]]
+    found = histories.resolution_percentiles_by_export_range(spark, sf_tiny).collect()
+    assert len(found) == len(days) * (len(days) + 1) / 2
+    for row in found:
+        values = sorted(d for day in days if row.from_export <= day <= row.to_export for d in known[day])
+        n = len(values)
+        assert row.durations == n
+        for q, value in ((0.5, row.p50_days), (0.75, row.p75_days), (0.9, row.p90_days)):
+            ranks = [i for i, v in enumerate(values) if v == value]
+            assert min(abs(r - q * (n - 1)) for r in ranks) <= max(1, 0.01 * n)
