@@ -1,8 +1,8 @@
 """Quality rules for documents: text statistics, and lines that a host repeats on its pages.
 
 A line that stands in many documents of one host is boilerplate: it is removed, and
-documents left with little are rejected.  Copies count as one document; they are left to
-near-duplicate removal.
+documents left with little are rejected.  Near copies count as one document; they are left
+to near-duplicate removal.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
+from .jaccard_join import similar_documents
+from .rows import packed, with_text
 from .words import SPACED, hashed_words, in_pieces, mixed
 
 MAX_DOCUMENTS = 30
@@ -82,27 +84,25 @@ def _profile(texts: pa.Array) -> pa.Array:
     return pa.array(rows, _PROFILE)
 
 
-def _more_than(lines: DataFrame, max_documents: int) -> DataFrame:
-    return (lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
-            .where(F.col("documents") > max_documents).select("host", "line"))
-
-
-def frequent_lines(lines: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+def frequent_lines(lines: DataFrame, documents: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """``host`` and ``line`` of lines in more than ``max_documents`` documents of a host,
-    copies counted once.
-
-    Copies are documents with the same lines besides those that so many rows share, or,
-    where all lines are shared, with the same lines altogether."""
-    shared = _more_than(lines, max_documents).withColumn("shared", F.lit(True)).checkpoint()
-    code = F.xxhash64("line")
-    content = F.coalesce(F.bit_xor(F.when(F.col("shared").isNull(), code)), F.bit_xor(code))
-    documents = (_join_lines(lines, shared, "left").groupBy("row", "host")
-                 .agg(content.alias("content"), F.collect_list(F.when(F.col("shared"), F.col("line"))).alias("lines")))
-    return _more_than(documents.select("host", "content", F.explode("lines").alias("line")).distinct(), max_documents)
+    near copies counted once.
+
+    Only documents that hold such a line are compared with each other."""
+    many = (lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
+            .where(F.col("documents") > max_documents).select("host", "line").checkpoint())
+    if many.isEmpty():
+        return many
+    held = _join_lines(lines, many, "left_semi").select("host", "line", "doc_id").checkpoint()
+    holders = documents.select("doc_id", "text").join(held.select("doc_id").distinct(), "doc_id", "left_semi")
+    groups = similar_documents(holders).select("doc_id", "component_id").distinct()
+    return (held.join(groups, "doc_id").groupBy("host", "line")
+            .agg(F.count_distinct("component_id").alias("documents"))
+            .where(F.col("documents") > max_documents).select("host", "line"))
 
 
 def _join_lines(lines: DataFrame, frequent: DataFrame, how: str) -> DataFrame:
-    """Join with frequent lines of a host; a line of very many documents is dealt over tasks."""
+    """Join rows of documents with frequent lines of a host; a very common line is dealt over tasks."""
     if frequent.count() <= BROADCAST_LINES:
         return lines.join(F.broadcast(frequent), ["host", "line"], how)
     salted = frequent.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
@@ -110,20 +110,27 @@ def _join_lines(lines: DataFrame, frequent: DataFrame, how: str) -> DataFrame:
             .join(salted, ["host", "line", "salt"], how))
 
 
+def _content(documents: DataFrame, host: str) -> Column:
+    """A hash that tells rows apart which have the same ``doc_id`` but not the same verdict."""
+    return F.xxhash64(documents[host], documents["text"])
+
+
 def judge_documents(documents: DataFrame, host: str = "source") -> DataFrame:
     """Statistics and verdict of every document, with the hashes of its ``removed_lines``.
 
     ``base_failed`` marks fewer than 50 words, or more than half of the words in
     repeated runs of three.  ``kept`` is false for these and for documents that lose
     more than half of their words with the host's frequent lines.  Null and empty texts
-    have no words and fail.  Null hosts are one host.  Repeated rows are judged each."""
+    have no words and fail.  Null hosts are one host.  Repeated rows are judged each;
+    ``content`` tells them apart where they differ."""
     ensure_checkpoint_dir(documents.sparkSession)
     profiled = (documents.select("doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
+                                 _content(documents, host).alias("content"),
                                  in_pieces(_profile, _PROFILE_DDL, "text").alias("profile"))
-                .select("doc_id", "host", "profile.*", F.monotonically_increasing_id().alias("row"))
+                .select("doc_id", "host", "content", "profile.*", F.monotonically_increasing_id().alias("row"))
                 .checkpoint())
-    lines = profiled.select("row", "host", F.inline("lines"))
-    removed = (_join_lines(lines, frequent_lines(lines).checkpoint(), "left_semi").groupBy("row")
+    lines = profiled.select("row", "doc_id", "host", F.inline("lines"))
+    removed = (_join_lines(lines, frequent_lines(lines, documents).checkpoint(), "left_semi").groupBy("row")
                .agg(F.sum("n").alias("n_removed_words"), F.collect_list("line").alias("removed_lines")))
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     depleted = F.coalesce("n_removed_words", F.lit(0)) > MAX_REMOVED * F.col("n_words")
@@ -151,13 +158,14 @@ def kept_documents(documents: DataFrame, host: str = "source") -> DataFrame:
     """The documents that pass, columns as they were, without their host's frequent lines.
 
     ``n_chars``, if there, is counted anew."""
-    verdicts = (judge_documents(documents, host).where("kept").select("doc_id", "removed_lines")
-                .dropDuplicates(["doc_id"]))
-    cleaned = documents.join(verdicts, "doc_id").withColumn(
-        "text", without_lines(F.col("text"), F.col("removed_lines")))
-    if "n_chars" in documents.columns:
-        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return cleaned.select(*documents.columns)
+    verdicts = (judge_documents(documents, host).where("kept")
+                .select(F.col("doc_id").alias("judged_id"), "content", "removed_lines")
+                .dropDuplicates(["judged_id", "content"]))
+    rows = packed(documents).withColumn(
+        "its_content", F.xxhash64(F.col("document").getField(host), "document.text"))
+    passed = rows.join(verdicts, F.col("doc_id").eqNullSafe(F.col("judged_id"))
+                       & (F.col("its_content") == F.col("content")))
+    return with_text(passed, without_lines(F.col("document.text"), F.col("removed_lines")), documents)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Each document is cut into fixed blocks of half a passage; whatever a shared passage
 covers holds at least one whole block of either document.  Every run of words as long as
 a block is looked up among all blocks.  Around the hits, runs of passage length are then
-compared exactly, and those that a document with a smaller id has too are joined to
+compared by 64-bit hashes, and those that a document with a smaller id has too are joined to
 maximal repeats.
 
 Word runs travel as packed hashes, dealt by hash, at about four bytes a word.
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
+from .rows import packed, with_text
 from .words import SPACED, Words, hashed_words
 
 PASSAGE = 50
@@ -219,11 +220,8 @@ def without_repeats(documents: DataFrame, passage: int = PASSAGE) -> DataFrame:
     """The documents, columns as they were, with later copies of shared passages cut out of ``text``.
 
     A text that is repeated as a whole becomes empty.  ``n_chars``, if there, is counted anew."""
-    marked = _with_lists(documents, repeated_ranges(documents, passage), "repeated", "left")
-    cut = marked.withColumn("text", without_ranges(F.col("text"), F.col("repeated")))
-    if "n_chars" in documents.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return cut.select(*documents.columns)
+    marked = _with_lists(packed(documents), repeated_ranges(documents, passage), "repeated", "left")
+    return with_text(marked, without_ranges(F.col("document.text"), F.col("repeated")), documents)
 
 
 def passage_digests(spark: SparkSession, root: str) -> DataFrame:
