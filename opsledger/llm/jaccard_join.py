@@ -83,15 +83,16 @@ def _signer(size: int, percent: int):
 def link_sets(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect exactly those sets which similar pairs connect."""
     order = sorted(range(len(sets)), key=lambda i: (len(sets[i]), ids[i]))
-    sizes = np.array([len(sets[i]) for i in order])
-    owner = np.repeat(np.arange(len(order)), sizes)
+    n, sizes = len(order), np.array([len(sets[i]) for i in order])
+    owner = np.repeat(np.arange(n), sizes)
     values, tokens = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
     starts = np.concatenate([[0], np.cumsum(sizes)])
-    by_token = np.argsort(tokens, kind="stable")
-    listed, heads = owner[by_token], np.searchsorted(tokens[by_token], np.arange(len(values) + 1))
-    # Sets go by size: those that can match set i end before last[i].
+    # The list of each token holds its sets by size; all lists lie behind one another.
+    entries = np.sort(tokens * n + owner)
+    ends = np.searchsorted(entries, np.arange(1, len(values) + 1) * n)
+    # Sets that can match set i end before last[i].
     last = np.searchsorted(sizes, sizes * 100 // percent, "right")
-    parent = list(range(len(order)))
+    parent = list(range(n))
 
     def root(i: int) -> int:
         while parent[i] != i:
@@ -99,32 +100,25 @@ def link_sets(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tupl
             i = parent[i]
         return i
 
-    def count_lists(tokens_of: np.ndarray, low: int, step: int) -> None:
-        for t in tokens_of:
-            entries = listed[heads[t]:heads[t + 1]]
-            overlaps[entries[np.searchsorted(entries, low):]] += step
+    def held_by(wanted: np.ndarray, low: int) -> np.ndarray:
+        """How many of the tokens each set from ``low`` on has; what is listed before it is skipped."""
+        first = np.searchsorted(entries, wanted * n + low)
+        lengths = ends[wanted] - first
+        place = np.repeat(first - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        return np.bincount(entries[place] % n, minlength=n)
 
-    overlaps, held = np.zeros(len(order), np.int64), np.zeros(0, np.int64)
-    links = []
-    for i in range(len(order) - 1):
-        own = tokens[starts[i]:starts[i + 1]]
+    overlaps, held, links = np.zeros(n, np.int64), np.zeros(0, np.int64), []
+    for i in range(n - 1):
         if last[i] <= i + 1:
             continue
+        own = tokens[starts[i]:starts[i + 1]]
         lost, gained = np.setdiff1d(held, own, True), np.setdiff1d(own, held, True)
-        if len(order) > 16 and 8 * (len(lost) + len(gained)) < len(own):
-            count_lists(lost, i + 1, -1)
-            count_lists(gained, i + 1, 1)
-            held = own
-            found = overlaps[i + 1:last[i]]
+        if len(lost) + len(gained) < len(own):
+            overlaps = overlaps + held_by(gained, i + 1) - held_by(lost, i + 1)
         else:
-            inside = np.zeros(len(values), bool)
-            inside[own] = True
-            end = len(order) if len(order) > 16 else last[i]
-            found = np.bincount(owner[starts[i + 1]:starts[end]][inside[tokens[starts[i + 1]:starts[end]]]] - i - 1,
-                                minlength=end - i - 1)
-            if len(order) > 16:
-                overlaps[i + 1:], held = found, own
-            found = found[:last[i] - i - 1]
+            overlaps = held_by(own, i + 1)
+        held = own
+        found = overlaps[i + 1:last[i]]
         union = sizes[i] + sizes[i + 1:last[i]] - found
         for j in np.flatnonzero(100 * found >= percent * union) + i + 1:
             a, b = root(i), root(int(j))
@@ -169,10 +163,8 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     # Equal sets are one set from here on.
     filled = signed.where("n_shingles > 0")
     first = filled.groupBy("content", "n_shingles").agg(
-        F.min(F.struct("doc_id", "signatures")).alias("first")).select("content", "n_shingles", "first.*").checkpoint()
-    equal = (filled.select("doc_id", "content", "n_shingles")
-             .join(first.select("content", "n_shingles", F.col("doc_id").alias("linked")), ["content", "n_shingles"])
-             .select("doc_id", "linked").where("doc_id != linked"))
+        F.min(F.struct("doc_id", "signatures")).alias("first"), F.max("doc_id").alias("highest")).select(
+        "content", "n_shingles", "first.*", "highest").checkpoint()
     keyed = first.select("doc_id", F.explode("signatures").alias("signature"))
     shared = (keyed.groupBy("signature").agg(F.min("doc_id").alias("linked"), F.max("doc_id").alias("most"))
               .where("linked != most").select("signature", "linked"))
@@ -187,8 +179,12 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
 
     similar = (_groups_with_sets(documents, members, size).groupBy("component", "first", "second")
                .applyInArrow(join_group, "doc_id long, linked long"))
-    components = connected_components(similar.unionByName(equal))
-    return (signed.select("doc_id", "n_shingles").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    components = connected_components(similar).withColumnRenamed("node", "doc_id")
+    # The component of each set that several documents have or that is linked to others.
+    known = (first.join(components, "doc_id", "left").where("component is not null or highest > doc_id")
+             .select("content", "n_shingles", F.coalesce("component", "doc_id").alias("component")).checkpoint())
+    return (signed.select("doc_id", "n_shingles", "content")
+            .join(F.broadcast(known) if known.count() <= BROADCAST_DOCUMENTS else known, ["content", "n_shingles"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
