@@ -24,6 +24,9 @@ PIECE_CHARS = 1 << 16
 # Every match of the split pattern is white space, or ends before the next white
 # space: a text can be cut wherever white space follows another character.
 _SAFE_CUT = re.compile(r"(?<=\S)[ \n]")
+# Long white space overtaxes the pattern's search.  All of it but the last character is one match,
+# or all, if the text ends with it.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 def read_ranks(path: str) -> bytes:
@@ -32,10 +35,10 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-@lru_cache(maxsize=2)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def encoding(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line.strip())
-    return tiktoken.Encoding("ranked", pat_str=SPLIT_PATTERN, special_tokens={},
+    return tiktoken.Encoding("ranked", pat_str=pattern, special_tokens={},
                              mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs})
 
 
@@ -51,11 +54,21 @@ def safe_pieces(text: str, piece_chars: int = PIECE_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
-def encode_text(encoder: tiktoken.Encoding, text: str | None,
-                piece_chars: int = PIECE_CHARS) -> bytes:
+def encode_text(ranks: bytes, text: str | None, piece_chars: int = PIECE_CHARS) -> bytes:
     """Token ids as little-endian unsigned 32-bit integers."""
-    return b"".join(np.asarray(encoder.encode_ordinary(piece), "<u4").tobytes()
-                    for piece in safe_pieces(text or "", piece_chars))
+    text, at, ids = text or "", 0, []
+
+    def add(encoder: tiktoken.Encoding, piece: str) -> None:
+        ids.append(np.asarray(encoder.encode_ordinary(piece), "<u4").tobytes())
+
+    for space in _LONG_SPACE.finditer(text) if len(text) > piece_chars else ():
+        for piece in safe_pieces(text[at:space.start()], piece_chars):
+            add(encoding(ranks), piece)
+        at = space.end() - (space.end() < len(text))
+        add(encoding(ranks, r"\s+"), text[space.start():at])
+    for piece in safe_pieces(text[at:], piece_chars):
+        add(encoding(ranks), piece)
+    return b"".join(ids)
 
 
 def encode(texts: Column, ranks: bytes) -> Column:
@@ -63,8 +76,7 @@ def encode(texts: Column, ranks: bytes) -> Column:
 
     Null and empty texts give no ids.  Strings that name special tokens are ordinary text."""
     def packed_ids(batch: pa.Array) -> pa.Array:
-        encoder = encoding(ranks)
-        return pa.array([encode_text(encoder, t.as_py()) for t in batch], pa.binary())
+        return pa.array([encode_text(ranks, t.as_py()) for t in batch], pa.binary())
 
     return in_pieces(packed_ids, "binary", texts)
 

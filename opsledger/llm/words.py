@@ -113,16 +113,35 @@ def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets, np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
 
 
+def _parts(data: np.ndarray, rule: WordRule, size: int) -> Iterator[tuple[int, int]]:
+    """Bounds of parts of about ``size`` bytes that end between words."""
+    low = 0
+    while low < len(data):
+        high = low + size
+        while high < len(data) and rule.inside[data[high]]:
+            gaps = np.flatnonzero(~rule.inside[data[high:high + size]])
+            high += int(gaps[0]) if len(gaps) else size
+        yield low, min(high, len(data))
+        low = high
+
+
 def hashed_words(texts: pa.Array, rule: WordRule, slice_bytes: int = SLICE_BYTES) -> Iterator[Words]:
     """Hashed words of consecutive slices of a text column; null texts have none.
 
-    A slice holds whole texts of about ``slice_bytes`` together, or one longer text."""
+    A slice holds whole texts of about ``slice_bytes`` together, or one longer text, which is
+    hashed in parts of that size."""
     offsets, data = _bytes_of(texts)
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + slice_bytes, "right")) - 1)
         bounds = offsets[first:last + 1] - offsets[first]
         part = data[offsets[first]:offsets[last]]
+        if len(part) > slice_bytes:
+            hashes = np.concatenate([h for low, high in _parts(part, rule, slice_bytes) for h in
+                                     [w.hashes for w in hashed_words(pa.array([part[low:high].tobytes()]), rule, high - low)]])
+            yield Words(first, hashes, np.array([0, len(hashes)]))
+            first = last
+            continue
         inside = rule.inside[part]
         before = np.concatenate([[False], inside[:-1]]) if len(part) else inside
         before[bounds[:-1][bounds[:-1] < len(part)]] = False

@@ -19,11 +19,12 @@ from opsledger.llm.components import connected_components
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 # The last columns have names that the jobs use themselves.
-SCHEMA = "doc_id long, text string, source string, n_chars long, size string, shared string, component string"
+SCHEMA = ("doc_id long, text string, source string, n_chars long, size string, shared string, component string, "
+          "removed_lines string, repeated string, document string, content string, new_text string")
 
 
 def _documents(spark, texts, sources=None):
-    return spark.createDataFrame([(i, t, (sources or ["a"] * len(texts))[i], len(t or ""), "x", "y", "z")
+    return spark.createDataFrame([(i, t, (sources or ["a"] * len(texts))[i], len(t or ""), "x", "y", "z", *"abcde")
                                   for i, t in enumerate(texts)], SCHEMA)
 
 
@@ -57,10 +58,9 @@ def test_encoding_is_the_library_s_and_reads_back(spark, ranks, odd_texts):
 
 
 def test_cuts_of_long_texts_change_no_token(ranks):
-    encoder = byte_bpe.encoding(ranks)
     text = "It's  1st\n\n line, don't \t stop  here .\n" * 20
-    whole = byte_bpe.encode_text(encoder, text)
-    assert all(byte_bpe.encode_text(encoder, text, size) == whole for size in range(1, 40))
+    whole = byte_bpe.encode_text(ranks, text)
+    assert all(byte_bpe.encode_text(ranks, text, size) == whole for size in range(1, 40))
 
 
 def _fewest_best(counter, word):
