@@ -149,17 +149,20 @@ def _groups_with_sets(documents: DataFrame, groups: DataFrame, size: int) -> Dat
                     F.greatest("part", "other").alias("second")))
 
 
-def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80,
+                      among: DataFrame | None = None) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
     Two documents are linked when their sets of ``size``-word n-grams, ASCII letters in
     lower case, have ``percent`` of their union in common.  ``component_id`` is the smallest
     ``doc_id`` reachable by links.  Documents without words are linked with nothing.
-    Repeated rows of a document are given once for each row, in the same component."""
+    Repeated rows of a document are given once for each row, in the same component.  With
+    ``among``, only documents whose ``doc_id`` it lists take part."""
     ensure_checkpoint_dir(documents.sparkSession)
     signed = (documents.select("doc_id", in_pieces(
         _signer(size, percent), "n_shingles long, content long, signatures array<long>", "text").alias("signed"))
-        .select("doc_id", "signed.*").checkpoint())
+        .select("doc_id", "signed.*"))
+    signed = (signed if among is None else signed.join(among, "doc_id", "left_semi")).checkpoint()
     # Equal sets are one set from here on.
     filled = signed.where("n_shingles > 0")
     first = filled.groupBy("content", "n_shingles").agg(

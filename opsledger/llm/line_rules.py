@@ -94,8 +94,8 @@ def frequent_lines(lines: DataFrame, documents: DataFrame, max_documents: int =
     if many.isEmpty():
         return many
     held = _join_lines(lines, many, "left_semi").select("host", "line", "doc_id").checkpoint()
-    holders = documents.select("doc_id", "text").join(held.select("doc_id").distinct(), "doc_id", "left_semi")
-    groups = similar_documents(holders).select("doc_id", "component_id").distinct()
+    groups = similar_documents(documents, among=held.select("doc_id").distinct()).select(
+        "doc_id", "component_id").distinct()
     return (held.join(groups, "doc_id").groupBy("host", "line")
             .agg(F.count_distinct("component_id").alias("documents"))
             .where(F.col("documents") > max_documents).select("host", "line"))
