@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 
+#: Links that one task handles on average; with few links, more tasks only make more files.
+TASK_LINKS = 200_000
+
 
 def _lowest(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("other").alias("low"))
@@ -27,12 +30,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "other") % 1_000_000_007)).first()
         if state == seen or not state[0]:
             return current.withColumnRenamed("other", "component")
-        seen = state
+        seen, tasks = state, 1 + state[0] // TASK_LINKS
         both = current.unionByName(current.select(F.col("other").alias("node"), F.col("node").alias("other")))
         larger = (both.where("other > node")
                   .join(_lowest(both).select("node", F.least("node", "low").alias("low")), "node")
-                  .select(F.col("other").alias("node"), F.col("low").alias("other")).distinct())
+                  .select(F.col("other").alias("node"), F.col("low").alias("other")).distinct().coalesce(tasks))
         smaller = larger.join(_lowest(larger), "node")
         current = (smaller.select("node", F.col("low").alias("other"))
                    .unionByName(smaller.select(F.col("other").alias("node"), F.col("low").alias("other")))
-                   .where("node != other").distinct().checkpoint())
+                   .where("node != other").distinct().coalesce(tasks).checkpoint())
