@@ -56,11 +56,13 @@ def trend_of_days(daily: DataFrame, keys: list[str], count_col: str) -> DataFram
     monthly = months >= F.lit(2)
     period = F.when(monthly, F.trunc("_day", "month")).otherwise(F.col("_day"))
     grain = F.when(monthly, F.lit("month")).otherwise(F.lit("day"))
-    kept = daily
+    # Rows with a null key are left out here, as a filter would change the aggregation below.
+    known = F.lit(True)
     for k in keys:
-        kept = kept.where(F.col(k).isNotNull())
-    return (kept.groupBy(grain.alias("grain"), period.alias("period"), *keys)
-            .agg(F.sum("_n").cast("bigint").alias(count_col)))
+        known = known & F.col(k).isNotNull()
+    return (daily.groupBy(grain.alias("grain"), period.alias("period"), *keys)
+            .agg(F.sum(F.when(known, F.col("_n"))).cast("bigint").alias(count_col))
+            .where(F.col(count_col).isNotNull()))
 
 
 def per_period(df: DataFrame, ts_col: str, grain: str, name: str) -> DataFrame:
