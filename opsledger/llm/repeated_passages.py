@@ -3,10 +3,11 @@
 Each document is cut into fixed blocks of half a passage; whatever a shared passage
 covers holds at least one whole block of either document.  Every run of words as long as
 a block is looked up among all blocks.  Around the hits, runs of passage length are then
-compared by 64-bit hashes, and those that a document with a smaller id has too are joined to
-maximal repeats.
+compared by two hashes of 96 bits together, and those that a document with a smaller id has too
+are joined to maximal repeats.
 
-Word runs travel as packed hashes, dealt by hash, at about four bytes a word.
+Word runs travel as packed hashes, dealt by hash, at about four bytes a word.  What one slice of
+texts can decide alone isn't sent, so that a passage in very many documents loads no task.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 from .rows import packed, with_text
-from .words import SPACED, Words, hashed_words
+from .words import CHECK_STEP, SPACED, Words, hashed_words
 
 PASSAGE = 50
 SLICE_BYTES = 1 << 20
@@ -37,6 +38,8 @@ _RUNS = pa.schema([("bucket", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("
                    ("runs", pa.binary()), ("places", pa.binary())])
 _RUNS_DDL = "bucket long, doc_ids array<long>, counts array<int>, runs binary, places binary"
 _FOUND_DDL = "doc_id long, found array<long>"
+#: Runs of passage length are equal if both hashes are.
+_RUN = np.dtype([("hash", "<u8"), ("check", "<u4")])
 
 
 def _by_document(doc_ids: np.ndarray, values: np.ndarray) -> pa.Table:
@@ -63,12 +66,18 @@ def _packed(bucket: np.ndarray, doc_ids: np.ndarray, runs: np.ndarray, places: n
     return pa.table(list(zip(*rows)) or [[]] * len(_RUNS), schema=_RUNS)
 
 
-def _unpacked(table: pa.Table, run: str, place: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _open_and_known(bucket: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """Rows whose runs still have to be compared, and those that came without runs, as found."""
+    is_open = np.array([len(r) > 0 for r in bucket["runs"].to_pylist()], bool)
+    return bucket.filter(pa.array(is_open)), bucket.filter(pa.array(~is_open))
+
+
+def _unpacked(table: pa.Table, run: str | np.dtype, place: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document, run and place of each entry of a bucket."""
     def flat(name: str) -> np.ndarray:
         return table[name].combine_chunks().flatten().to_numpy()
 
-    def joined(name: str, kind: str) -> np.ndarray:
+    def joined(name: str, kind: str | np.dtype) -> np.ndarray:
         return np.frombuffer(b"".join(table[name].to_pylist()), kind)
 
     return np.repeat(flat("doc_ids"), flat("counts")), joined("runs", run), joined("places", place)
@@ -83,22 +92,45 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield batch, part, owner, ids[part.first + owner]
 
 
+def _decided_blocks(doc_ids: np.ndarray, runs: np.ndarray, fixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which runs of a slice are known to be shared blocks, but for one of the first and one of the
+    last document that has them.  These two stand for all in the lookup, as fixed blocks."""
+    if not len(runs):
+        return np.zeros(0, bool), fixed
+    order = np.lexsort((doc_ids, runs))
+    opens = np.flatnonzero(np.concatenate([[True], runs[order][1:] != runs[order][:-1]]))
+    closes = np.append(opens[1:], len(runs)) - 1
+    shared = (doc_ids[order[opens]] < doc_ids[order[closes]]) & np.logical_or.reduceat(fixed[order], opens)
+    ends = order[np.concatenate([opens[shared], closes[shared]])]
+    known, fixed = np.empty(len(runs), bool), fixed.copy()
+    known[order] = np.repeat(shared, closes - opens + 1)
+    known[ends], fixed[ends] = False, True
+    return known, fixed
+
+
 def _block_runs(bits: int, block: int):
-    """Every run of ``block`` words, and whether it is one of the document's fixed blocks."""
+    """Every run of ``block`` words, and whether it is one of the document's fixed blocks.
+
+    Those known to be shared blocks are passed on as found, without a run."""
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, part, owner, doc_ids in _slices(batches):
             start, hashes = part.windows(block)
             key = hashes >> np.uint64(32 - bits)
-            fixed = (start - part.starts[owner[start]]) % block == 0
-            yield from _packed((key >> np.uint64(32)).astype(np.int64), doc_ids[start], key.astype(np.uint32),
-                               fixed).to_batches()
+            ids = doc_ids[start]
+            known, fixed = _decided_blocks(ids, key, (start - part.starts[owner[start]]) % block == 0)
+            yield from _packed((key[~known] >> np.uint64(32)).astype(np.int64), ids[~known],
+                               key[~known].astype(np.uint32), fixed[~known]).to_batches()
+            yield from _packed(ids[known] % (1 << bits), ids[known], np.zeros((known.sum(), 0)),
+                               key[known]).to_batches()
 
     return runs
 
 
 def _shared_blocks(bucket: pa.Table) -> pa.Table:
     """For each document, its runs that are a fixed block somewhere and stand in two documents."""
-    doc_ids, runs, fixed = _unpacked(bucket, "u4", "?")
+    compared, found = _open_and_known(bucket)
+    known_ids, _, known = _unpacked(found, "u4", "i8")
+    doc_ids, runs, fixed = _unpacked(compared, "u4", "?")
     blocks = np.unique(runs[fixed])
     place = np.minimum(np.searchsorted(blocks, runs), max(0, len(blocks) - 1))
     hit = np.flatnonzero(blocks[place] == runs) if len(blocks) else np.zeros(0, np.int64)
@@ -109,7 +141,19 @@ def _shared_blocks(bucket: pa.Table) -> pa.Table:
     np.maximum.at(highest, place, doc_ids)
     shared = (lowest < highest)[place]
     prefix = bucket["bucket"][0].as_py() << 32
-    return _by_document(doc_ids[shared], blocks[place[shared]].astype(np.int64) + prefix)
+    return _by_document(np.concatenate([known_ids, doc_ids[shared]]),
+                        np.concatenate([known, blocks[place[shared]].astype(np.int64) + prefix]))
+
+
+def _first_documents(doc_ids: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """For each entry, the smallest id of the documents with the same run."""
+    if not len(runs):
+        return doc_ids
+    order = np.lexsort((doc_ids, runs["check"], runs["hash"]))
+    opens = np.concatenate([[True], runs[order][1:] != runs[order][:-1]])
+    first = np.empty(len(order), np.int64)
+    first[order] = doc_ids[order][np.flatnonzero(opens)[np.cumsum(opens) - 1]]
+    return first
 
 
 def _passage_runs(bits: int, block: int, passage: int):
@@ -126,15 +170,14 @@ def _passage_runs(bits: int, block: int, passage: int):
             hits = np.concatenate([[0], np.cumsum(hit)])
             start, hashes = part.windows(passage)
             near = hits[start + passage - block + 1] > hits[start]
-            start, hashes = start[near], hashes[near]
+            found = np.empty(near.sum(), _RUN)
+            found["hash"] = hashes[near]
+            found["check"] = part.windows(passage, CHECK_STEP)[1][near] >> np.uint64(32)
+            start = start[near]
             ids, place = doc_ids[start], (start - part.starts[owner[start]]).astype(np.uint32)
-            order = np.lexsort((ids, hashes))
-            opens = np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]])[:len(order)]
-            first = np.empty(len(order), np.int64)
-            first[order] = ids[order][np.flatnonzero(opens)[np.cumsum(opens) - 1]] if len(order) else 0
-            known = ids > first
-            bucket = (hashes >> np.uint64(64 - bits)).astype(np.int64)
-            yield from _packed(bucket[~known], ids[~known], hashes[~known], place[~known]).to_batches()
+            known = ids > _first_documents(ids, found)
+            bucket = (found["hash"] >> np.uint64(64 - bits)).astype(np.int64)
+            yield from _packed(bucket[~known], ids[~known], found[~known], place[~known]).to_batches()
             yield from _packed(ids[known] % (1 << bits), ids[known], np.zeros((known.sum(), 0)),
                                place[known]).to_batches()
 
@@ -143,13 +186,10 @@ def _passage_runs(bits: int, block: int, passage: int):
 
 def _later_runs(bucket: pa.Table) -> pa.Table:
     """For each document, the places of its runs that a document with a smaller id has too."""
-    open_rows = np.array([len(r) > 0 for r in bucket["runs"].to_pylist()], bool)
-    known_ids, _, known = _unpacked(bucket.filter(pa.array(~open_rows)), "u8", "u4")
-    doc_ids, runs, places = _unpacked(bucket.filter(pa.array(open_rows)), "u8", "u4")
-    _, run = np.unique(runs, return_inverse=True)
-    first = np.full(run.max(initial=-1) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(first, run, doc_ids)
-    later = doc_ids > first[run]
+    compared, found = _open_and_known(bucket)
+    known_ids, _, known = _unpacked(found, _RUN, "u4")
+    doc_ids, runs, places = _unpacked(compared, _RUN, "u4")
+    later = doc_ids > _first_documents(doc_ids, runs)
     return _by_document(np.concatenate([known_ids, doc_ids[later]]), np.concatenate([known, places[later]]))
 
 

@@ -21,6 +21,8 @@ SLICE_BYTES = 1 << 18
 PIECE_ROWS = 1_000
 _BASE = 0x9E3779B97F4A7C15
 _STEP = 0xD6E8FEB86659FD93
+#: Gives a second, independent hash of a run of words.
+CHECK_STEP = 0xA0761D6478BD642F
 
 
 def in_pieces(function: Callable[[pa.Array], pa.Array], returns: str, column: str | Column) -> Column:
@@ -66,7 +68,7 @@ SPACED_ANY_CASE = _rule(_SPACES, fold_case=True)
 ALPHANUMERIC_ANY_CASE = _rule([b for b in range(128) if not chr(b).isalnum()], fold_case=True)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=3)
 def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = pow(base, -1, 1 << 64)
     return tuple(np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(size, b, np.uint64)]))
@@ -91,14 +93,14 @@ class Words:
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.starts) - 1), self.counts)
 
-    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+    def windows(self, size: int, step: int = _STEP) -> tuple[np.ndarray, np.ndarray]:
         """Start and hash of every run of ``size`` consecutive words of one text."""
         n = len(self.hashes) - size + 1
         if n <= 0:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
         room = np.repeat(self.starts[1:], self.counts)[:n] - np.arange(n)
         start = np.flatnonzero(room >= size)
-        forward, back = _powers_to(_STEP, len(self.hashes))
+        forward, back = _powers_to(step, len(self.hashes))
         sums = np.concatenate([np.zeros(1, np.uint64),
                                np.cumsum(self.hashes * forward[:len(self.hashes)], dtype=np.uint64)])
         return start, mixed((sums[start + size] - sums[start]) * back[start])

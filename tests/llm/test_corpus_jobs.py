@@ -275,6 +275,7 @@ def test_sources_are_numbered_in_several_tasks(spark):
 def test_only_first_copies_of_passages_stay(spark, odd_texts):
     texts = odd_texts + [_prose(5, 20) + " " + _prose(1, 200)[300:700], _prose(6, 49), _prose(6, 49), _prose(7, 50),
                          _prose(7, 50)]
+    texts += [f"{_prose(100 + i, i)} {_prose(8, 60)}".strip() for i in range(40)]
     first, want = {}, {}
     for i, text in enumerate(texts):
         words = WORD.findall(text or "")
