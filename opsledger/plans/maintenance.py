@@ -171,6 +171,11 @@ FROM dataset_store s LEFT JOIN r ON r.record_id = s.id
 WHERE r.first_delete IS NULL
 """
 
+CONCURRENT_UPDATES_SQL = f"""
+WITH synced AS ({sync.INCIDENT_REPLACE_SQL})
+SELECT * FROM ({INCIDENT_BATCH_SQL.replace("incident_store", "synced")})
+"""
+
 AUDIT_TRAIL_SQL = """
 WITH c AS (SELECT * FROM record_changes WHERE domain IN ('incident', 'ticket') AND action IN ('set_status', 'delete')),
 s AS (SELECT 'incident' AS domain, id AS record_id, status FROM incident_store
