@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from opsledger import schemas
 from opsledger.operators.compare import table_changes
-from opsledger.plans import sync, tickets
+from opsledger.plans import exports, sync, tickets
 from opsledger.sources import feeds
 from opsledger.sources.tables import read_table
 from opsledger.streaming import histories
@@ -118,3 +118,14 @@ def test_percentiles_of_export_ranges_keep_their_rank_error(spark, sf_tiny):
         for q, value in ((0.5, row.p50_days), (0.75, row.p75_days), (0.9, row.p90_days)):
             ranks = [i for i, v in enumerate(values) if v == value]
             assert min(abs(r - q * (n - 1)) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_an_export_is_staged_in_files_for_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "FILE_LINES", 10)
+    lines = spark.createDataFrame([("tickets_20250106_a.csv", i, str(i), *[None] * 5) for i in range(1, 101)],
+                                  schemas.TICKET_FEED).coalesce(1)
+    ledger = exports.ExportLedger(spark, "ticket", spark.createDataFrame([], schemas.TICKET_STORE), str(tmp_path))
+    ledger.stage(lines)
+    assert len(ledger.staged(["20250106"]).inputFiles()) == 10
+    ledger.apply_landed()
+    assert ledger.result().count() == 100
