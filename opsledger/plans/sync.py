@@ -346,12 +346,12 @@ def incident_snapshot_profile(spark: SparkSession, root: str) -> DataFrame:
 
     Copies of a line are identical, so every per-line flag is computed on the
     raw rows as a number and the copies collapse with ``max`` in a hash
-    aggregate (fixed-width buffers, combined map-side).  Grouping by id next
+    aggregate (fixed-width buffers) of few lines to a task.  Grouping by id next
     tells how many lines repeat one.
     """
     from ..functions.dates import dated_timestamp
     feed = read_table(spark, root, "incident_feed")
-    raw = feeds.incident_lines(feed)
+    raw = feeds.incident_lines(feeds.deal_lines(feed, feeds.line_tasks(feed)))
     flag = lambda cond: F.when(cond, 1).otherwise(0)
     per_line = raw.groupBy(*LINE_KEY).agg(
         F.count(F.lit(1)).alias("_copies"),
@@ -384,7 +384,8 @@ def dataset_snapshot_profile(spark: SparkSession, root: str) -> DataFrame:
     rules = {"malformed_ids": malformed_id, "malformed_sizes": malformed_size,
              "missing_rows": missing_rows, "malformed_rows": malformed_rows,
              "rejected_lines": malformed_id | malformed_size | missing_rows | malformed_rows}
-    per_line = feeds.dataset_lines(read_table(spark, root, "dataset_feed")).groupBy(*LINE_KEY).agg(
+    feed = read_table(spark, root, "dataset_feed")
+    per_line = feeds.dataset_lines(feeds.deal_lines(feed, feeds.line_tasks(feed))).groupBy(*LINE_KEY).agg(
         *[flag(broken).alias(name) for name, broken in rules.items()])
     return per_line.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"), *[F.sum(name).cast("bigint").alias(name) for name in rules])
@@ -394,7 +395,8 @@ def snapshot_distinct_ids_approx(spark: SparkSession, root: str) -> DataFrame:
     """Per export date: exact distinct lines and an estimate of distinct ids
     (HyperLogLog++ at 0.5% relative standard deviation)."""
     feed = read_table(spark, root, "incident_feed")
-    lines = feeds.incident_lines(feed).withColumn("export_date", feeds.export_date("file_name"))
+    lines = feeds.incident_lines(feeds.deal_lines(feed, feeds.line_tasks(feed))).withColumn(
+        "export_date", feeds.export_date("file_name"))
     # One row per line first: a sketch beside an exact distinct count would be kept for every line.
     once = lines.groupBy("export_date", *LINE_KEY).agg(F.max("num_id").alias("num_id"))
     return once.groupBy("export_date").agg(

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from ..functions.text import null_tokens, numeric_id, RESOLVED_DATE_NULL_TOKENS
 
 LINE_KEY = ["file_name", "line_no"]
+#: Lines that a task groups or sorts at once.
+TASK_LINES = 1 << 18
 
 # CSV fields of each export, as named in its header.
 INCIDENT_FIELDS = ["id", "incident_id", "category", "severity", "reported_date", "status",
@@ -60,6 +62,19 @@ def snapshot(feed: DataFrame, day) -> DataFrame:
     return lines.where(F.col("file_name").between(F.lit(first), F.lit(last)))
 
 
+def line_tasks(feed: DataFrame) -> int:
+    """How many tasks a stored feed has to be dealt to for each to hold a bounded number of lines."""
+    return feed.count() // TASK_LINES + 1
+
+
+def deal_lines(feed: DataFrame, tasks: int) -> DataFrame:
+    """The feed with all copies of a line in one of ``tasks`` tasks.
+
+    Stored lines take a few bytes each, so a task that groups them as they are read holds many
+    millions at once, hardly any of which are copies."""
+    return feed.repartition(tasks, *LINE_KEY)
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (file_name, line_no): re-landed copies are identical."""
     return lines.dropDuplicates(LINE_KEY)

@@ -152,13 +152,13 @@ def test_latest_snapshot_sync_matches_reference_sql(spark, request, folder, job,
 
 
 def test_sync_advances_marks_of_the_snapshot_files_only(spark, sf_small):
-    import os
-    from opsledger.sources.tables import read_table
+    from opsledger import schemas
+    from opsledger.sources.tables import VersionedTable, read_table
     table, outcome, run = sync.run_sync(spark, sf_small, "ticket", sync.mirror_tickets, "20250113",
                                         always_mark=True)
-    marks_root = os.path.join(run.replace("file:", ""), "tables", "sync_marks")
-    version = sorted(d for d in os.listdir(marks_root) if d.startswith("v="))[-1]
-    marks = spark.read.parquet(os.path.join(marks_root, version))
+    stored = VersionedTable(spark, f"{run}/tables/sync_marks", schemas.SYNC_MARKS)
+    assert stored.latest() is not None
+    marks = stored.read_latest()
     old = read_table(spark, sf_small, "sync_marks")
     landing = read_table(spark, sf_small, "landing_files")
     changed = {r.path for r in marks.subtract(old).collect()}
@@ -213,3 +213,14 @@ def test_per_record_durations_match_reference_sql(spark, request, folder):
     root = request.getfixturevalue(folder)
     assert_same_rows(incidents.incident_resolution_days(spark, root), duck(incidents.INCIDENT_DAYS_SQL, root))
     assert_same_rows(tickets.ticket_resolution_days(spark, root), duck(tickets.LENIENT_DAYS_SQL, root))
+
+
+def test_feed_lines_are_dealt_to_tasks_of_few_lines_with_their_copies(spark, monkeypatch):
+    from opsledger import schemas
+    from opsledger.sources import feeds
+    monkeypatch.setattr(feeds, "TASK_LINES", 100)
+    rows = [("incidents_20250106_a.csv", i % 900, *[None] * 7) for i in range(1000)]
+    feed = spark.createDataFrame(rows, schemas.INCIDENT_FEED).coalesce(1)
+    tasks = feeds.deal_lines(feed, feeds.line_tasks(feed)).select(*feeds.LINE_KEY, F.spark_partition_id().alias("task"))
+    assert tasks.groupBy("task").count().agg(F.max("count")).first()[0] < 200
+    assert tasks.distinct().count() == 900
