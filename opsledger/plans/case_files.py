@@ -28,7 +28,9 @@ def most_edited_incident_lines(spark: SparkSession, root: str, incidents: int =
     edits = domain_changes(read_table(spark, root, "record_changes"), "incident").groupBy("record_id").count()
     chosen = [r.record_id for r in edits.orderBy(F.desc("count"), "record_id").limit(incidents).collect()]
     archive = f"{new_run_folder(spark, 'incident_line_archive')}/lines"
-    store_for_lookups(archived_lines(read_table(spark, root, "incident_feed")), archive, "id")
+    feed = read_table(spark, root, "incident_feed")
+    tasks = feeds.line_tasks(feed)
+    store_for_lookups(archived_lines(feeds.deal_lines(feed, tasks)), archive, "id", files=tasks)
     return find_rows(spark, archive, "id", chosen)
 
 

@@ -18,9 +18,13 @@ MAX_KEYS = 100
 ROW_GROUP_BYTES = 16 << 20
 
 
-def store_for_lookups(rows: DataFrame, folder: str, key: str, row_group_bytes: int = ROW_GROUP_BYTES) -> None:
-    """Write rows sorted by ``key``, in files of separate key ranges."""
-    (rows.repartitionByRange(key).sortWithinPartitions(key).write.mode("errorifexists")
+def store_for_lookups(rows: DataFrame, folder: str, key: str, row_group_bytes: int = ROW_GROUP_BYTES,
+                      files: int | None = None) -> None:
+    """Write rows sorted by ``key``, in files of separate key ranges.
+
+    Each file is sorted by one task; for a large table, ``files`` says how many there are."""
+    ranges = rows.repartitionByRange(files, key) if files else rows.repartitionByRange(key)
+    (ranges.sortWithinPartitions(key).write.mode("errorifexists")
      .option("parquet.block.size", row_group_bytes)
      .option(f"parquet.bloom.filter.enabled#{key}", "true")
      .option("parquet.bloom.filter.adaptive.enabled", "true")

@@ -46,3 +46,11 @@ def test_no_keys_and_too_many(spark, even_ids):
     assert find_rows(spark, even_ids, "id", [None]).count() == 0
     with pytest.raises(ValueError):
         find_rows(spark, even_ids, "id", range(MAX_KEYS + 1))
+
+
+def test_large_tables_are_sorted_in_as_many_files_as_asked(spark):
+    folder = f"{new_run_folder(spark, 'lookups')}/table"
+    store_for_lookups(spark.range(1000).select("id"), folder, "id", files=5)
+    ranges = spark.read.parquet(folder).groupBy(F.input_file_name()).agg(F.min("id").alias("a"), F.max("id").alias("b"))
+    found = sorted((r.a, r.b) for r in ranges.collect())
+    assert len(found) == 5 and all(one[1] < other[0] for one, other in zip(found, found[1:]))
