@@ -11,7 +11,7 @@ from opsledger.operators.compare import table_changes
 from opsledger.plans import incident_counts, incidents, maintenance, refresh, round_trip, sync
 from opsledger.plans.exports import ExportLedger
 from opsledger.plans.landing_sync import sync_folder
-from opsledger.sources.csv_io import load_landed_lines
+from opsledger.sources.csv_io import landed_records, load_landed_lines
 from opsledger.sources.landing import landed_files
 from opsledger.sources.tables import StaleTableError, VersionedTable, read_table
 from opsledger.streaming import snapshots
@@ -95,6 +95,15 @@ def test_files_with_different_headers_load_by_name_and_sync(spark, tmp_path):
     assert [(r[0], r[1]) for r in _rows(outcome.table)] == [(1, 'Worm, "new"'), (2, "é"), (3, "Leak")]
 
 
+def test_records_are_split_by_the_width_of_the_files(spark, tmp_path):
+    # Fewer columns than the feed has: asking for more would make every record a malformed one.
+    (tmp_path / "incidents_20250106_a.csv").write_text("id,status\n1,Open\n")
+    lines = landed_records(spark, str(tmp_path), schemas.INCIDENT_FEED)
+    plan = lines._jdf.queryExecution().analyzed().toString()
+    assert "cell_1" in plan and "cell_2" not in plan
+    assert [(r.line_no, r.id, r.status, r.category) for r in lines.collect()] == [(1, "1", "Open", None)]
+
+
 def test_wide_files_load_by_name_too(spark, tmp_path):
     header = [f"c{i}" for i in range(90)]
     header[2], header[80], header[89] = "id", "status", "staff"
