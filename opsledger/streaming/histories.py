@@ -6,7 +6,7 @@ None compares old tables again.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.text import strip_space
 from ..plans import sync
 from ..plans import tickets as tk
-from ..sources.tables import read_table
+from ..session import new_run_folder, run_together
 from .snapshots import stream_exports
 
 #: Size of a quantile sketch; its ranks are off by less than a third of a percent.
@@ -44,12 +44,12 @@ def incremental_sync(spark: SparkSession, root: str, state: str | None = None) -
     """Apply the exports of all domains and return what each inserted, updated and deleted.
 
     The stored logs have the rows before and after each change too."""
-    logs = []
-    for domain, name in sync.LANDING_DOMAIN.items():
-        ledger = stream_exports(spark, root, domain, f"{domain}_incremental_sync", state and f"{state}/{name}")
-        logs.append(ledger.changes().select(F.lit(name).alias("domain"), "export_date", "id", "action",
-                                            "changed_columns"))
-    return reduce(DataFrame.unionByName, logs)
+    state = state or new_run_folder(spark, "incremental_sync")
+    ledgers = run_together(partial(stream_exports, spark, root, domain, f"{domain}_incremental_sync", f"{state}/{name}")
+                           for domain, name in sync.LANDING_DOMAIN.items())
+    return reduce(DataFrame.unionByName, [
+        ledger.changes().select(F.lit(name).alias("domain"), "export_date", "id", "action", "changed_columns")
+        for ledger, name in zip(ledgers, sync.LANDING_DOMAIN.values())])
 
 
 def status_moves(before: DataFrame, after: DataFrame, changes: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 also when files land late, the job stops in between, or lines are fed twice."""
 
 import datetime as dt
+import threading
 from functools import reduce
 
 import pytest
@@ -101,6 +102,18 @@ def test_status_moves_and_new_durations(spark):
     assert found.select("durations", F.kll_sketch_get_quantile_bigint("sketch", F.lit(0.9))).first() == (2, 8)
 
 
+def test_incremental_sync_works_on_all_domains_at_once(spark, sf_tiny, monkeypatch):
+    met, stream = threading.Barrier(3), histories.stream_exports
+
+    def stream_with_others(*args):
+        met.wait(timeout=60)  # fails unless all three have started
+        return stream(*args)
+
+    monkeypatch.setattr(histories, "stream_exports", stream_with_others)
+    found = histories.incremental_sync(spark, sf_tiny)
+    assert {r.domain for r in found.select("domain").distinct().collect()} == {"incidents", "tickets", "datasets"}
+
+
 def test_percentiles_of_export_ranges_keep_their_rank_error(spark, sf_tiny):
     states = _states(spark, sf_tiny, "ticket")
     days, known = [day for day in states if day], {}
