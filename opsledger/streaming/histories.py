@@ -11,9 +11,9 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import lenient_elapsed_days
 from ..functions.text import strip_space
 from ..plans import sync
-from ..plans import tickets as tk
 from ..session import new_run_folder, run_together
 from .snapshots import stream_exports
 
@@ -77,12 +77,14 @@ def ticket_status_flow(spark: SparkSession, root: str, state: str | None = None)
 
 def new_durations(before: DataFrame, after: DataFrame, changes: DataFrame) -> DataFrame:
     """A quantile sketch of the resolution times that became known, and their number."""
-    def days(side: str) -> DataFrame:
-        return tk.lenient_days(changes.where(F.col(side).isNotNull()).select(f"{side}.*")).where(
-            "resolution_days is not null")
-
-    known = days("after").join(days("before").select("id"), "id", "left_anti")
-    return known.agg(F.count("*").alias("durations"),
+    def days(side: str) -> Column:
+        return lenient_elapsed_days(f"{side}.opened_date", f"{side}.closed_date")
+
+    # Both rows of a ticket stand side by side in the log.  With the same dates, they have the same duration.
+    dated = changes.where(F.col("after").isNotNull() & (F.col("before").isNull() | F.arrays_overlap(
+        "changed_columns", F.array(F.lit("opened_date"), F.lit("closed_date")))))
+    known = dated.select(F.when(F.col("before").isNull() | days("before").isNull(), days("after")).alias("resolution_days"))
+    return known.agg(F.count("resolution_days").alias("durations"),
                      F.kll_sketch_agg_bigint("resolution_days", SKETCH_SIZE).alias("sketch"))
 
 

@@ -114,6 +114,12 @@ def test_incremental_sync_works_on_all_domains_at_once(spark, sf_tiny, monkeypat
     assert {r.domain for r in found.select("domain").distinct().collect()} == {"incidents", "tickets", "datasets"}
 
 
+def test_new_durations_are_found_within_each_row_of_the_log(spark):
+    none = spark.createDataFrame([], schemas.TICKET_STORE)
+    found = histories.new_durations(none, none, table_changes(none, none).localCheckpoint())
+    assert "Join" not in found._jdf.queryExecution().analyzed().toString()
+
+
 def test_percentiles_of_export_ranges_keep_their_rank_error(spark, sf_tiny):
     states = _states(spark, sf_tiny, "ticket")
     days, known = [day for day in states if day], {}
