@@ -14,6 +14,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import limit_batches
 from .words import in_pieces
 
 #: How the rank files' tokenizers split text before merging bytes.
@@ -96,6 +97,7 @@ def encode_documents(documents: DataFrame, ranks: bytes) -> DataFrame:
     """One row per document: ``doc_id``, ``n_tokens`` and the packed ``token_ids``.
 
     Repeated rows stay repeated; other columns are not carried along."""
+    limit_batches(documents.sparkSession)
     ids = documents.select("doc_id", encode(F.col("text"), ranks).alias("token_ids"))
     return ids.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                       "token_ids")

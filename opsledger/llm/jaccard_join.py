@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
+from ..session import ensure_checkpoint_dir, limit_batches
 from .components import connected_components
 from .words import SPACED_ANY_CASE, hashed_words, in_pieces, mixed
 
@@ -159,6 +159,7 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80,
     Repeated rows of a document are given once for each row, in the same component.  With
     ``among``, only documents whose ``doc_id`` it lists take part."""
     ensure_checkpoint_dir(documents.sparkSession)
+    limit_batches(documents.sparkSession)
     signed = (documents.select("doc_id", in_pieces(
         _signer(size, percent), "n_shingles long, content long, signatures array<long>", "text").alias("signed"))
         .select("doc_id", "signed.*"))

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
+from ..session import ensure_checkpoint_dir, limit_batches
 from .jaccard_join import similar_documents
 from .rows import packed, with_text
 from .words import SPACED, hashed_words, in_pieces, mixed
@@ -124,6 +124,7 @@ def judge_documents(documents: DataFrame, host: str = "source") -> DataFrame:
     have no words and fail.  Null hosts are one host.  Repeated rows are judged each;
     ``content`` tells them apart where they differ."""
     ensure_checkpoint_dir(documents.sparkSession)
+    limit_batches(documents.sparkSession)
     profiled = (documents.select("doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
                                  _content(documents, host).alias("content"),
                                  in_pieces(_profile, _PROFILE_DDL, "text").alias("profile"))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
+from ..session import ensure_checkpoint_dir, limit_batches
 from .rows import packed, with_text
 from .words import CHECK_STEP, SPACED, Words, hashed_words
 
@@ -220,6 +220,7 @@ def repeated_ranges(documents: DataFrame, passage: int = PASSAGE) -> DataFrame:
     without such ranges, null and empty texts among them, aren't listed.  Repeated rows
     of a document are no repeats of each other."""
     ensure_checkpoint_dir(documents.sparkSession)
+    limit_batches(documents.sparkSession)
     texts = documents.select("doc_id", "text")
     block = passage // 2
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0

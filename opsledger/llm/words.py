@@ -28,11 +28,13 @@ CHECK_STEP = 0xA0761D6478BD642F
 def in_pieces(function: Callable[[pa.Array], pa.Array], returns: str, column: str | Column) -> Column:
     """Apply a function of Arrow arrays to a column, a thousand rows at a time.
 
-    Spark's own batches hold ten times as many texts, and as much of every result."""
+    Spark's own batches hold more texts, and as much of every result.  Workers outlive their
+    tasks, so what Arrow keeps for later use is given back after each batch."""
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for at in range(0, len(batch), PIECE_ROWS):
                 yield function(batch.slice(at, PIECE_ROWS))
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, returns)(column)
 

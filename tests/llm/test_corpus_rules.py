@@ -10,6 +10,7 @@ import pytest
 import corpus_pipeline
 from opsledger.llm import byte_bpe, jaccard_join, license_scan, line_rules, source_mixing
 from opsledger.llm.words import SPACED, hashed_words
+from opsledger.session import BATCH_BYTES, BATCH_BYTES_CONF
 from tests.llm.test_corpus_jobs import WORD, _documents, _prose, _text_lines, odd_texts, ranks
 
 
@@ -110,3 +111,23 @@ def test_pipeline_returns_the_tokens_of_what_is_left(spark, tmp_path, ranks):
             for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert set(read) == {*range(12), 15}
     assert all(text == (texts[i] if i < 12 else own) for i, text in read.items())
+
+
+@pytest.mark.parametrize("stage", [stage for name, stage in corpus_pipeline.STAGES if name != "source mix"])
+def test_long_texts_reach_python_in_small_batches(spark, ranks, stage):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    spark.conf.unset(BATCH_BYTES_CONF)
+    texts = spark.range(0, 3_000, 1, 1).selectExpr("id doc_id", "repeat('made up ', 1250) text", "'a' source")
+    stage(spark, texts.limit(3), "")
+    found = [r["size"] for r in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) > 3 * BATCH_BYTES and max(found) < 1.1 * BATCH_BYTES
+
+
+def test_a_session_s_own_batch_size_stays(spark, ranks):
+    spark.conf.set(BATCH_BYTES_CONF, "1000000")
+    byte_bpe.encode_documents(_documents(spark, ["made up"]), ranks)
+    assert spark.conf.get(BATCH_BYTES_CONF) == "1000000"
+    spark.conf.unset(BATCH_BYTES_CONF)
